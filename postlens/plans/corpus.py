@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import NEGATORS, clean_text, strip_newlines, tokenize, utc_day
 from postlens.operators import labelling, lexicon as lex_ops, posts as post_ops
-from postlens.operators.shares import class_shares
+from postlens.operators import shares as share_ops
 from postlens.sources import tables
 from postlens.sources.workspace import run_dir
 
@@ -82,15 +82,15 @@ def topic_labelled(spark: SparkSession, data_dir: str, topic: str,
     return rows.filter(post_ops.matches_topic(F.col("raw_text"), terms)).drop("raw_text")
 
 
-def class_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lexicon category: posts, total and share of all labelled English posts."""
-    return class_shares(labelled(spark, data_dir))
+    return share_ops.class_shares(labelled(spark, data_dir))
 
 
 def topic_lexicon_shares(spark: SparkSession, data_dir: str,
                          topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Lexicon class counts and shares of English posts about a topic, no cap."""
-    return class_shares(topic_labelled(spark, data_dir, topic)).select("category", "n", "pct")
+    return share_ops.class_shares(topic_labelled(spark, data_dir, topic)).select("category", "n", "pct")
 
 
 def daily_topic_shares(spark: SparkSession, data_dir: str,
@@ -98,7 +98,7 @@ def daily_topic_shares(spark: SparkSession, data_dir: str,
     """Per UTC day of writing: lexicon class counts and shares of a topic's posts."""
     rows = topic_labelled(spark, data_dir, topic, carry=("created_at",)) \
         .withColumn("day", utc_day(F.col("created_at")))
-    return class_shares(rows, keys=("day",)).select("day", "category", "n", "pct")
+    return share_ops.class_shares(rows, keys=("day",)).select("day", "category", "n", "pct")
 
 
 def label_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

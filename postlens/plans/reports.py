@@ -15,8 +15,9 @@ from postlens.sources import tables
 CLOUD_SCOPES = ("all", "positive", "negative")
 
 
-def _stop_removed(spark: SparkSession, data_dir: str, rows: DataFrame, topic: str | None,
-                  key: str = "post_id") -> DataFrame:
+def stop_removed_terms(spark: SparkSession, data_dir: str, rows: DataFrame, topic: str | None,
+                       key: str = "post_id") -> DataFrame:
+    """``rows`` with ``terms``: tokens of clean_text minus stop terms and topic terms."""
     topic_terms = post_ops.require_terms(topic) if topic is not None else []
     stops = tables.read_stop_terms(spark, data_dir)
     with_tokens = rows.withColumn("_tokens", tokenize(F.col("clean_text")))
@@ -26,20 +27,20 @@ def _stop_removed(spark: SparkSession, data_dir: str, rows: DataFrame, topic: st
 
 def remove_stop_terms(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Each labelled post's tokens without stop terms and the topic's terms."""
-    return _stop_removed(spark, data_dir, labelled(spark, data_dir), topic) \
+    return stop_removed_terms(spark, data_dir, labelled(spark, data_dir), topic) \
         .select("post_id", "terms")
 
 
 def remove_noise_terms(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """As :func:`remove_stop_terms`, then without link leftovers and bare numbers."""
-    rows = _stop_removed(spark, data_dir, labelled(spark, data_dir), topic)
+    rows = stop_removed_terms(spark, data_dir, labelled(spark, data_dir), topic)
     return term_ops.remove_noise_terms(rows).select("post_id", "terms")
 
 
 def topic_terms_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                       noise: bool = True) -> DataFrame:
     """A topic's labelled posts with their (stop- and optionally noise-free) terms."""
-    rows = _stop_removed(spark, data_dir, topic_labelled(spark, data_dir, topic), topic)
+    rows = stop_removed_terms(spark, data_dir, topic_labelled(spark, data_dir, topic), topic)
     return term_ops.remove_noise_terms(rows) if noise else rows
 
 
