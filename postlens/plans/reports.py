@@ -11,6 +11,7 @@ from postlens.operators import labelling, posts as post_ops, requests as req_ops
 from postlens.operators.shares import class_counts, pct, zero_filled_shares
 from postlens.plans.corpus import DEFAULT_TOPIC, current, labelled, topic_labelled
 from postlens.sources import tables
+from postlens.sources.workspace import materialize
 
 CLOUD_SCOPES = ("all", "positive", "negative")
 
@@ -62,14 +63,16 @@ def fold_plurals(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 def collocations(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                  threshold: float = term_ops.COLLOCATION_THRESHOLD) -> DataFrame:
     """Strongly associated adjacent word pairs in a topic's posts."""
-    rows = topic_terms_table(spark, data_dir, topic, noise=False)
+    rows = materialize(topic_terms_table(spark, data_dir, topic, noise=False)
+                       .select("post_id", "terms"), "topic-terms")
     return term_ops.collocations(rows, threshold=threshold)
 
 
 def class_collocations(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                        threshold: float = term_ops.COLLOCATION_THRESHOLD) -> DataFrame:
     """Strong word pairs found separately within each lexicon category."""
-    rows = topic_terms_table(spark, data_dir, topic, noise=False)
+    rows = materialize(topic_terms_table(spark, data_dir, topic, noise=False)
+                       .select("post_id", "category", "terms"), "topic-terms")
     return term_ops.collocations(rows, keys=("category",), threshold=threshold)
 
 
@@ -97,7 +100,8 @@ def cloud_terms(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                 k: int = term_ops.TOP_TERMS,
                 threshold: float = term_ops.COLLOCATION_THRESHOLD) -> DataFrame:
     """Complete word-cloud tables: plurals folded, strong pairs promoted, top ``k``."""
-    rows = topic_terms_table(spark, data_dir, topic, noise=False)
+    rows = materialize(topic_terms_table(spark, data_dir, topic, noise=False)
+                       .select("post_id", "category", "terms"), "topic-terms")
     scoped = _scoped(rows)
     pairs = term_ops.collocations(scoped, keys=("scope",), threshold=threshold)
     counts = term_ops.fold_plurals(

@@ -15,6 +15,22 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# SQL settings the jobs need in any session.  Constraint propagation infers
+# filters from every projected expression; over the large array expressions of
+# the lexicon scorer it costs seconds per optimizer run (and adaptive execution
+# re-optimizes at each stage), while the filters it would add are already
+# written explicitly.
+JOB_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def apply_job_conf(spark: SparkSession) -> None:
+    """Set the SQL settings of ``JOB_CONF`` on a session."""
+    for key, value in JOB_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
 
 def build_session(master: str | None = None, app_name: str = "postlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -25,6 +41,6 @@ def build_session(master: str | None = None, app_name: str = "postlens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

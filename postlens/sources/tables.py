@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.session import apply_job_conf
 from postlens.sources.schemas import TABLES
 
 
@@ -17,6 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    apply_job_conf(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
