@@ -73,7 +73,7 @@ def lexicon_map(lexicon: DataFrame) -> Column | None:
 
 
 def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
-                   out: str = "_entries") -> DataFrame:
+                   out: str = "_entries", allow_join: bool = True) -> DataFrame:
     """Add ``out``: each token's lexicon entry or null, aligned with ``tokens``.
 
     Small lexicons are inlined as a literal map (no join, no shuffle).  Large
@@ -85,6 +85,8 @@ def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
     if lex_map is not None:
         return df.withColumn(out, F.transform(F.col(tokens),
                                               lambda t: F.try_element_at(lex_map, t)))
+    if not allow_join:
+        raise ValueError(f"lexicon has more than {MAX_INLINE_WORDS} words")
     lex = lexicon.select(
         F.col("word").alias("_w"),
         F.struct("polarity", "intensity", "is_modifier").alias("_entry"))
@@ -99,11 +101,13 @@ def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
 
 
 def score_tokens(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
-                 negators: Sequence[str] = NEGATORS, validate: bool = True) -> DataFrame:
+                 negators: Sequence[str] = NEGATORS, validate: bool = True,
+                 allow_join: bool = True) -> DataFrame:
     """Add ``polarity`` and ``category`` computed from the ``tokens`` column."""
     if validate:
         require_valid_lexicon(lexicon)
-    scored = add_hit_values(attach_entries(df, tokens, key, lexicon), tokens, "_entries", negators)
+    entries = attach_entries(df, tokens, key, lexicon, allow_join=allow_join)
+    scored = add_hit_values(entries, tokens, "_entries", negators)
     p = mean_polarity(F.col(tokens), F.col("_hit_values"))
     return (scored.withColumn("polarity", p)
             .withColumn("category", categorize(F.col("polarity")))

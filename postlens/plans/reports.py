@@ -165,6 +165,29 @@ def request_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attach_to_requests(renamed, reqs, ("category", "n", "total", "pct"))
 
 
+def shares_for_requests(current_terms: DataFrame, requests: DataFrame) -> DataFrame:
+    """Request shares from a table of current posts with precomputed terms.
+
+    ``current_terms``: ``post_id, created_at, lang, terms`` (distinct search
+    terms of the resolved text) and ``category`` (null when the labelling
+    rules, language aside, drop the post).  Used where the current posts are
+    maintained incrementally, as on a stream.
+    """
+    parsed = req_ops.with_topic_key(req_ops.parse_topic_requests(requests))
+    reqs = parsed.filter(F.col("valid")).withColumnRenamed("lang_used", "lang")
+    combos = reqs.select("lang", "topic_key", "cap").distinct()
+    topics = reqs.select("lang", "topic_key", "terms").dropDuplicates(["lang", "topic_key"])
+    matched = req_ops.match_topics(current_terms, topics, carry=("created_at", "category"),
+                                   terms="terms")
+    selected = req_ops.cap_matches(matched, combos, carry=("category",))
+    counts = class_counts(selected.filter(F.col("category").isNotNull()),
+                          keys=("lang", "topic_key", "cap"))
+    shares = _zero_fill_nullsafe(counts, combos)
+    renamed = shares.select(F.col("lang").alias("_lang"), F.col("topic_key").alias("_key"),
+                            F.col("cap").alias("_cap"), "category", "n", "total", "pct")
+    return _attach_to_requests(renamed, reqs, ("category", "n", "total", "pct"))
+
+
 def _zero_fill_nullsafe(counts: DataFrame, combos: DataFrame) -> DataFrame:
     """Zero-filled shares per combination, matching null caps to null caps."""
     grid = combos.withColumn("category", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])))
