@@ -11,16 +11,29 @@ POST_COLUMNS = ("post_id", "created_at", "ingested_at", "lang", "user", "full_te
                 "retweeted_status")
 
 
+def version_columns() -> list:
+    """What makes one version of a post later than another, in priority order.
+
+    Arrival time first, then the greater text (null lowest).  Redeliveries
+    that still tie are ordered by their remaining fields, non-null first, so
+    the choice never depends on row order.
+    """
+    return [F.col("ingested_at"), F.col("full_text"), F.col("retweeted_status.full_text"),
+            F.col("user.screen_name"), F.col("user.id"), F.col("lang"), F.col("created_at"),
+            F.col("retweeted_status.id"), F.col("retweeted_status.user_screen_name")]
+
+
 def latest_version_order() -> list:
     """Order of the versions of one post, the current one first."""
-    return [F.col("ingested_at").desc(), F.col("full_text").desc_nulls_last()]
+    return [c.desc_nulls_last() for c in version_columns()]
 
 
 def current_posts(posts: DataFrame) -> DataFrame:
     """One row per ``post_id``: the latest-arriving version.
 
     Among rows sharing the greatest ``ingested_at`` the greatest ``full_text``
-    in code point order wins (null lowest), so exact redeliveries collapse.
+    in code point order wins (null lowest), so exact redeliveries collapse;
+    see :func:`version_columns` for the remaining ties.
     One shuffle on ``post_id``; the ``rn = 1`` filter lets Spark apply a
     group limit before sorting each post's versions.
     """
