@@ -18,6 +18,22 @@ MAX_INLINE_WORDS = 20_000
 LEXICON_RULES = ("bad_word", "duplicate", "bad_polarity", "bad_intensity", "bad_flag")
 
 
+def _with_failed_rules(lexicon: DataFrame) -> DataFrame:
+    """The lexicon with ``failed``: the names of the rules each row breaks."""
+    word, pol, inten = F.col("word"), F.col("polarity"), F.col("intensity")
+    counted = lexicon.withColumn("_occurrences",
+                                 F.count(F.lit(1)).over(Window.partitionBy("word")))
+    checks = F.array(
+        F.when(word.isNull() | ~word.rlike("^[a-z0-9]+$"), F.lit("bad_word")),
+        F.when(word.isNotNull() & (F.col("_occurrences") > 1), F.lit("duplicate")),
+        F.when(pol.isNull() | F.isnan(pol) | (pol < -1) | (pol > 1), F.lit("bad_polarity")),
+        F.when(inten.isNull() | F.isnan(inten) | ~(inten > 0), F.lit("bad_intensity")),
+        F.when(F.col("is_modifier").isNull(), F.lit("bad_flag")),
+    )
+    return counted.withColumn("failed", F.filter(checks, lambda r: r.isNotNull())) \
+        .drop("_occurrences")
+
+
 def validate_lexicon(lexicon: DataFrame) -> DataFrame:
     """One row ``(word, reason)`` per lexicon row and failed rule.
 
@@ -26,44 +42,42 @@ def validate_lexicon(lexicon: DataFrame) -> DataFrame:
     or outside [-1, 1].  ``bad_intensity``: null, NaN or not above 0.
     ``bad_flag``: null ``is_modifier``.  A clean lexicon gives no rows.
     """
-    word, pol, inten = F.col("word"), F.col("polarity"), F.col("intensity")
-    occurrences = F.col("_occurrences")
-    counted = lexicon.withColumn("_occurrences", F.count(F.lit(1)).over(Window.partitionBy("word")))
-    checks = F.array(
-        F.when(word.isNull() | ~word.rlike("^[a-z0-9]+$"), F.lit("bad_word")),
-        F.when(word.isNotNull() & (occurrences > 1), F.lit("duplicate")),
-        F.when(pol.isNull() | F.isnan(pol) | (pol < -1) | (pol > 1), F.lit("bad_polarity")),
-        F.when(inten.isNull() | F.isnan(inten) | ~(inten > 0), F.lit("bad_intensity")),
-        F.when(F.col("is_modifier").isNull(), F.lit("bad_flag")),
-    )
-    return (counted
-            .select("word", F.explode(F.filter(checks, lambda r: r.isNotNull())).alias("reason")))
+    return _with_failed_rules(lexicon).select("word", F.explode("failed").alias("reason"))
 
 
-def require_valid_lexicon(lexicon: DataFrame) -> None:
-    """Raise ``ValueError`` when :func:`validate_lexicon` returns any row."""
-    problems = validate_lexicon(lexicon).limit(5).collect()
+def _refuse(problems: list[tuple[str | None, str]]) -> None:
     if problems:
-        listed = ", ".join(f"{r.word!r}: {r.reason}" for r in problems)
+        listed = ", ".join(f"{word!r}: {reason}" for word, reason in problems[:5])
         raise ValueError(f"lexicon rejected: {listed}")
 
 
+def require_valid_lexicon(lexicon: DataFrame) -> None:
+    """Raise ``ValueError`` when :func:`validate_lexicon` returns any row."""
+    _refuse([(r.word, r.reason) for r in validate_lexicon(lexicon).limit(5).collect()])
+
+
 def _entry_struct(polarity: float, intensity: float, is_modifier: bool) -> Column:
     return F.struct(F.lit(float(polarity)).alias("polarity"),
                     F.lit(float(intensity)).alias("intensity"),
                     F.lit(bool(is_modifier)).alias("is_modifier"))
 
 
-def lexicon_map(lexicon: DataFrame) -> Column | None:
+def lexicon_map(lexicon: DataFrame, validate: bool = False) -> Column | None:
     """The lexicon as a literal ``map<word, struct(polarity, intensity, is_modifier)>``.
 
     Returns None when the lexicon has more than ``MAX_INLINE_WORDS`` rows, so
-    nothing of unchecked size is ever inlined into a plan.
+    nothing of unchecked size is ever inlined into a plan.  With ``validate``
+    the same single pass also applies the rules of :func:`validate_lexicon`.
     """
-    rows = lexicon.select("word", "polarity", "intensity", "is_modifier") \
+    rows = _with_failed_rules(lexicon).select(
+        "word", "polarity", "intensity", "is_modifier", "failed") \
         .limit(MAX_INLINE_WORDS + 1).collect()
     if len(rows) > MAX_INLINE_WORDS:
+        if validate:
+            require_valid_lexicon(lexicon)
         return None
+    if validate:
+        _refuse([(r.word, reason) for r in rows for reason in r.failed])
     if not rows:
         return F.create_map().cast(
             "map<string,struct<polarity:double,intensity:double,is_modifier:boolean>>")
@@ -73,7 +87,8 @@ def lexicon_map(lexicon: DataFrame) -> Column | None:
 
 
 def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
-                   out: str = "_entries", allow_join: bool = True) -> DataFrame:
+                   out: str = "_entries", allow_join: bool = True,
+                   validate: bool = False) -> DataFrame:
     """Add ``out``: each token's lexicon entry or null, aligned with ``tokens``.
 
     Small lexicons are inlined as a literal map (no join, no shuffle).  Large
@@ -81,7 +96,7 @@ def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
     must be unique per row), a shuffle join that adaptive execution can split
     on hot words.
     """
-    lex_map = lexicon_map(lexicon)
+    lex_map = lexicon_map(lexicon, validate)
     if lex_map is not None:
         return df.withColumn(out, F.transform(F.col(tokens),
                                               lambda t: F.try_element_at(lex_map, t)))
@@ -104,9 +119,7 @@ def score_tokens(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
                  negators: Sequence[str] = NEGATORS, validate: bool = True,
                  allow_join: bool = True) -> DataFrame:
     """Add ``polarity`` and ``category`` computed from the ``tokens`` column."""
-    if validate:
-        require_valid_lexicon(lexicon)
-    entries = attach_entries(df, tokens, key, lexicon, allow_join=allow_join)
+    entries = attach_entries(df, tokens, key, lexicon, allow_join=allow_join, validate=validate)
     scored = add_hit_values(entries, tokens, "_entries", negators)
     p = mean_polarity(F.col(tokens), F.col("_hit_values"))
     return (scored.withColumn("polarity", p)

@@ -57,7 +57,7 @@ def class_term_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
 
 def fold_plurals(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """A topic's term counts with simple plurals merged into their singular."""
-    return term_ops.fold_plurals(term_counts(spark, data_dir, topic))
+    return term_ops.fold_plurals(materialize(term_counts(spark, data_dir, topic), "term-counts"))
 
 
 def collocations(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -84,8 +84,12 @@ def _scoped(rows: DataFrame, category: str = "category") -> DataFrame:
 
 
 def scoped_counts(rows: DataFrame, category: str = "category") -> DataFrame:
-    """``scope, term, n`` with plurals folded within each scope."""
-    counts = term_ops.term_counts(_scoped(rows, category), keys=("scope",))
+    """``scope, term, n`` with plurals folded within each scope.
+
+    The counts are written once before folding, which reads them twice.
+    """
+    counts = materialize(term_ops.term_counts(_scoped(rows, category), keys=("scope",)),
+                         "scoped-counts")
     return term_ops.fold_plurals(counts, keys=("scope",))
 
 
@@ -104,8 +108,9 @@ def cloud_terms(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                        .select("post_id", "category", "terms"), "topic-terms")
     scoped = _scoped(rows)
     pairs = term_ops.collocations(scoped, keys=("scope",), threshold=threshold)
-    counts = term_ops.fold_plurals(
-        term_ops.term_counts(term_ops.remove_noise_terms(scoped), keys=("scope",)), keys=("scope",))
+    counts = term_ops.fold_plurals(materialize(
+        term_ops.term_counts(term_ops.remove_noise_terms(scoped), keys=("scope",)), "scoped-counts"),
+        keys=("scope",))
     promoted = term_ops.promote_pairs(counts, pairs.select("scope", "term", "n"), keys=("scope",))
     return term_ops.top_terms(promoted, keys=("scope",), k=k)
 
@@ -137,12 +142,18 @@ def _capped_posts(spark: SparkSession, data_dir: str, reqs: DataFrame) -> DataFr
     combos = reqs.select("lang", "topic_key", "terms", "cap").dropDuplicates(
         ["lang", "topic_key", "cap"])
     topics = combos.select("lang", "topic_key", "terms").dropDuplicates(["lang", "topic_key"])
-    cur = labelling.prepare_text(current(spark, data_dir))
+    # The current posts feed both the matching and the labelling: computed once.
+    cur = materialize(labelling.prepare_text(current(spark, data_dir)).select(
+        "post_id", "created_at", "lang", "author", "raw_text", "text", "complete"), "current")
     matched = req_ops.match_topics(cur, topics, carry=("created_at",))
-    selected = req_ops.cap_matches(matched, combos.select("lang", "topic_key", "cap"))
+    selected = materialize(req_ops.cap_matches(matched, combos.select("lang", "topic_key", "cap")),
+                           "selected")
     lexicon = tables.read_lexicon(spark, data_dir)
-    picked = selected.join(cur.drop("lang"), "post_id")
-    scored = labelling.label_prepared(picked, lexicon, carry=("lang", "topic_key", "cap"))
+    # A post selected by several requests is labelled once: the semi-join keeps
+    # the current posts (already partitioned by post_id) that any request needs.
+    needed = cur.join(selected.select("post_id"), "post_id", "left_semi")
+    labels = labelling.label_prepared(needed, lexicon)
+    scored = selected.join(labels, "post_id")
     return scored.join(topics, ["lang", "topic_key"])
 
 
@@ -215,7 +226,8 @@ def request_top_terms(spark: SparkSession, data_dir: str, k: int = term_ops.TOP_
     with_terms = posts.withColumn("_cap_key", F.coalesce(F.col("cap"), F.lit(-1))) \
         .select("lang", "topic_key", "cap", "_cap_key", kept.alias("terms"))
     gkeys = ("lang", "topic_key", "_cap_key")
-    counts = term_ops.fold_plurals(term_ops.term_counts(with_terms, keys=gkeys), keys=gkeys)
+    counts = term_ops.fold_plurals(
+        materialize(term_ops.term_counts(with_terms, keys=gkeys), "request-counts"), keys=gkeys)
     top = term_ops.top_terms(counts, keys=gkeys, k=k)
     renamed = top.select(F.col("lang").alias("_lang"), F.col("topic_key").alias("_key"),
                          F.when(F.col("_cap_key") >= 0, F.col("_cap_key")).alias("_cap"),
