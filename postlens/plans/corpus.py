@@ -57,7 +57,12 @@ def latest_posts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
 
 def labelled(spark: SparkSession, data_dir: str, lang: str | None = "en",
              negators: Sequence[str] = NEGATORS, carry: Sequence[str] = ()) -> DataFrame:
-    """Labelled current posts (lazy, not written)."""
+    """Labelled current posts (lazy, not written).
+
+    The language and topic filters apply to each post's current version, so
+    they run after the version dedupe: pushing them into the scan would let an
+    older version stand in for a current one that fails them.
+    """
     lexicon = tables.read_lexicon(spark, data_dir)
     return labelling.label_posts(current(spark, data_dir), lexicon, lang, negators, carry)
 
