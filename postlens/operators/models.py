@@ -75,9 +75,10 @@ def model_labels(model: PipelineModel) -> list[str]:
     raise ValueError("model has no label index stage")
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing an earlier save at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
+    """Save a fitted pipeline; an earlier save at ``path`` is replaced only if ``replace``."""
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -67,16 +67,24 @@ def labelled(spark: SparkSession, data_dir: str, lang: str | None = "en",
     return labelling.label_posts(current(spark, data_dir), lexicon, lang, negators, carry)
 
 
-def write_labelled(df: DataFrame, path: str) -> DataFrame:
-    """Write a labelled table, replacing an earlier run, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+def write_labelled(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a labelled table and read it back.
+
+    An existing table at ``path`` is replaced only when ``replace`` is set.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def label_posts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build and write the labelled corpus of current English posts."""
+def label_posts(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                replace: bool = False) -> DataFrame:
+    """Build and write the labelled corpus of current English posts.
+
+    Without ``out_path`` the table goes to a new folder under the shared
+    folder; with it, an earlier table there is replaced when ``replace`` is set.
+    """
     path = out_path or f"{run_dir(spark, 'labelled')}/labelled_posts"
-    return write_labelled(labelled(spark, data_dir), path)
+    return write_labelled(labelled(spark, data_dir), path, replace)
 
 
 def topic_labelled(spark: SparkSession, data_dir: str, topic: str,
@@ -158,14 +166,17 @@ def quarantine_rules(posts: DataFrame) -> DataFrame:
             .agg(F.sum("_r.n").cast("bigint").alias("n")))
 
 
-def quarantine_posts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def quarantine_posts(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                     replace: bool = False) -> DataFrame:
     """Write rejected raw rows with reasons to their own table and return it.
 
     The accepted rows are the input minus the quarantined ones; they are not
-    rewritten.
+    rewritten.  An existing table at ``out_path`` is replaced only when
+    ``replace`` is set.
     """
     path = out_path or f"{run_dir(spark, 'quarantine')}/quarantined_posts"
-    quarantine_rules(tables.read_posts(spark, data_dir)).write.mode("overwrite").parquet(path)
+    quarantine_rules(tables.read_posts(spark, data_dir)).write \
+        .mode("overwrite" if replace else "errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -64,7 +64,7 @@ def build_topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
     model = training.train_models(spark, data_dir, seed).models[model_ops.LOGISTIC]
     pred = model_ops.predict(model, rows, keep=("post_id", "text", "clean_text", "category"))
     path = f"{run_dir(spark, 'topic-report')}/scored"
-    pred.write.mode("overwrite").parquet(path)
+    pred.write.parquet(path)
     scored = spark.read.parquet(path)
     shares = class_shares(scored, category="predicted").select("category", "n", "pct")
     preview = scored.orderBy("post_id").limit(PREVIEW_ROWS).select(
@@ -85,13 +85,22 @@ def topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
 
 
 def export_posts_csv(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
-                     cap: int = REPORT_CAP, out_path: str | None = None) -> DataFrame:
-    """Write a topic's collected posts as ``username,tweet`` CSV; return it read back."""
+                     cap: int = REPORT_CAP, out_path: str | None = None,
+                     replace: bool = False) -> DataFrame:
+    """Write a topic's collected posts as ``username,tweet`` CSV; return it read back.
+
+    Without ``out_path`` the file goes to a new folder; a collection written
+    again into the same folder replaces the earlier one.
+    """
     capped = capped_topic_posts(spark, data_dir, topic, cap=cap)
     rows = capped.select(F.col("author").alias("username"),
                          post_ops.resolved_text_no_newlines().alias("tweet"))
-    path = out_path or f"{run_dir(spark, 'export')}/posts_csv"
-    return csv_io.export_posts(rows, path)
+    if out_path is None:
+        path = f"{run_dir(spark, 'export')}/posts_csv"
+        csv_io.export_posts(rows, path)
+        # A refreshed collection replaces the file this run has just written.
+        return csv_io.export_posts(rows, path, replace=True)
+    return csv_io.export_posts(rows, out_path, replace=replace)
 
 
 def approx_class_shares(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,

@@ -182,8 +182,9 @@ def train_sentiment_models(spark: SparkSession, data_dir: str,
     """Fit, save and score both classifiers on a 90/10 split of the corpus."""
     trained = train_models(spark, data_dir, seed)
     cells = _test_cells(spark, data_dir, trained)
-    cells.write.mode("overwrite").parquet(f"{trained.model_dir}/test_confusion")
-    cells = spark.read.parquet(f"{trained.model_dir}/test_confusion")
+    path = f"{run_dir(spark, 'heldout')}/test_confusion"
+    cells.write.parquet(path)
+    cells = spark.read.parquet(path)
     summary = metrics.f1_summary(cells, keys=("model",))
     return summary.select(
         "model", F.lit(trained.n_train).cast("bigint").alias("n_train"),
@@ -254,7 +255,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     for name, model in trained.models.items():
         path = f"{out}/{name}"
         model_ops.save_model(model, path)
-        model_ops.save_model(model, path)
+        # Saving again replaces the save this run has just made.
+        model_ops.save_model(model, path, replace=True)
         reloaded = model_ops.load_model(path)
         before = model_ops.predict(model, rows).select(
             "post_id", F.col("predicted").alias("p0"), F.col("probability").alias("q0"))
@@ -283,14 +285,14 @@ def export_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
         if fmt == "csv":
             (pred.withColumn("probability", F.to_json("probability"))
              .withColumn("labels", F.to_json("labels"))
-             .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+             .write.option("header", True).option("escape", '"').csv(path))
             back = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
                     .schema("model string, post_id bigint, clean_text string, category string, "
                             "predicted string, probability string, labels string").csv(path)
                     .withColumn("probability", F.from_json("probability", "array<double>"))
                     .withColumn("labels", F.from_json("labels", "array<string>")))
         else:
-            pred.write.mode("overwrite").parquet(path)
+            pred.write.parquet(path)
             back = spark.read.parquet(path)
         parts.append(back)
     return parts[0].unionByName(parts[1])
@@ -327,7 +329,7 @@ def _audit_cells(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFra
     for name in model_ops.MODEL_NAMES:
         model = model_ops.load_model(f"{trained.model_dir}/{name}")
         pred = model_ops.predict(model, rows, keep=("post_id", "category"))
-        pred.write.mode("overwrite").parquet(f"{out}/predictions_{name}")
+        pred.write.parquet(f"{out}/predictions_{name}")
         parts.append(spark.read.parquet(f"{out}/predictions_{name}")
                      .withColumn("model", F.lit(name)))
     preds = parts[0].unionByName(parts[1])
@@ -342,10 +344,10 @@ def score_and_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     Also writes each model's predictions and per-class false-positive rates.
     """
     cells, out = _audit_cells(spark, data_dir, seed)
-    cells.write.mode("overwrite").parquet(f"{out}/confusion")
+    cells.write.parquet(f"{out}/confusion")
     cells = spark.read.parquet(f"{out}/confusion")
     metrics.false_positive_rates(cells, keys=("model",)) \
-        .write.mode("overwrite").parquet(f"{out}/false_positive_rates")
+        .write.parquet(f"{out}/false_positive_rates")
     return cells
 
 

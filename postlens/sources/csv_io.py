@@ -52,19 +52,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header, replacing earlier output at ``path``.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write CSV with a header; earlier output at ``path`` is replaced only if ``replace``.
 
     ``single_file`` gathers the rows into one part file; use it only for
     bounded results such as a capped export.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def export_posts(posts: DataFrame, path: str) -> DataFrame:
+def export_posts(posts: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``username, tweet`` as one CSV file and return the file read back."""
-    write_csv(posts.select("username", "tweet"), path, single_file=True)
+    write_csv(posts.select("username", "tweet"), path, single_file=True, replace=replace)
     return read_csv(posts.sparkSession, path, "username string, tweet string")
 
 

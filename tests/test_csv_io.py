@@ -13,7 +13,7 @@ def test_export_round_trip(spark, tmp_path):
     df = spark.createDataFrame(POSTS, "username string, tweet string")
     path = str(tmp_path / "posts")
     csv_io.export_posts(df, path)
-    back = csv_io.export_posts(df, path).collect()
+    back = csv_io.export_posts(df, path, replace=True).collect()
     expected = [(u, t if t != "" else None) for u, t in POSTS]
     assert sorted(((r.username, r.tweet) for r in back), key=repr) == sorted(expected, key=repr)
 

@@ -76,6 +76,6 @@ def test_predict_decodes_labels_and_reloads(spark, fitted, tmp_path):
             assert r.predicted == r.labels[r.probability.index(max(r.probability))]
         path = str(tmp_path / name)
         model_ops.save_model(model, path)
-        model_ops.save_model(model, path)
+        model_ops.save_model(model, path, replace=True)
         again = model_ops.predict(model_ops.load_model(path), posts).orderBy("post_id").collect()
         assert again == pred
