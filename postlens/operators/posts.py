@@ -34,13 +34,12 @@ def current_posts(posts: DataFrame) -> DataFrame:
     Among rows sharing the greatest ``ingested_at`` the greatest ``full_text``
     in code point order wins (null lowest), so exact redeliveries collapse;
     see :func:`version_columns` for the remaining ties.
-    One shuffle on ``post_id``, then a sort of each partition.  The explicit
-    repartition keeps Spark from sorting every input partition before the
-    shuffle to drop duplicates early: only a few percent of rows are extra
-    versions, so that sort would cost more than it saves.
+    One shuffle on ``post_id``.  The ``rn = 1`` filter lets Spark keep only the
+    best version of each post in every task before the shuffle, so a post
+    redelivered millions of times still moves one row per task.
     """
     w = Window.partitionBy("post_id").orderBy(*latest_version_order())
-    return (posts.repartition("post_id").withColumn("_rn", F.row_number().over(w))
+    return (posts.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
             .drop("_rn"))
 

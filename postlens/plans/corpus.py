@@ -145,10 +145,9 @@ def quarantine_rules(posts: DataFrame) -> DataFrame:
     text_blank = F.col("full_text").isNull() | (F.length(F.translate(F.col("full_text"), ws, "")) == 0)
     newest = F.max("ingested_at").over(Window.partitionBy("post_id"))
     cols = list(post_ops.POST_COLUMNS)
-    # Exact copies collapse first, so each distinct raw row is judged once.
-    # Partitioning by post_id once serves both the copy count and the window.
-    distinct_rows = (posts.repartition("post_id").groupBy(*cols)
-                     .agg(F.count(F.lit(1)).alias("_copies")))
+    # Exact copies collapse first (map-side, so even a row copied millions of
+    # times moves once per task), then each distinct row is judged once.
+    distinct_rows = posts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     judged = distinct_rows.withColumn("_newest", newest)
     reasons = F.array(
         F.when(F.col("user").isNull() | F.col("user.screen_name").isNull(),
