@@ -274,14 +274,15 @@ NOISE = "t NOT IN ('https', 'co', 'amp') AND NOT regexp_full_match(t, '[0-9]+')"
 STOP_REMOVED = """,
 stops AS (SELECT list(term) AS stop_list FROM stop_terms),
 stop_removed AS (
-    SELECT l.post_id, l.category,
+    SELECT l.post_id, l.category, l.created_at,
            list_filter(""" + _tokens("l.clean_text") + """,
                        lambda t: NOT list_contains(stops.stop_list, t)
                                  AND NOT list_contains(""" + SPARK_TERMS + """, t)) AS terms
     FROM {source} l, stops
 ),
 noise_removed AS (
-    SELECT post_id, category, list_filter(terms, lambda t: """ + NOISE + """) AS terms
+    SELECT post_id, category, created_at,
+           list_filter(terms, lambda t: """ + NOISE + """) AS terms
     FROM stop_removed
 )"""
 
@@ -298,6 +299,12 @@ TERM_COUNTS_SQL = TOPIC_TERMS + """
 SELECT t AS term, count(*)::BIGINT AS n FROM (SELECT unnest(terms) AS t FROM noise_removed)
 GROUP BY t"""
 
+TOPIC_TERM_TRENDS_SQL = TOPIC_TERMS + """
+SELECT day, t AS term, count(*)::BIGINT AS n
+FROM (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, unnest(terms) AS t
+      FROM noise_removed)
+GROUP BY day, t"""
+
 CLASS_TERM_COUNTS_SQL = TOPIC_TERMS + """
 SELECT category, t AS term, count(*)::BIGINT AS n
 FROM (SELECT category, unnest(terms) AS t FROM noise_removed)
@@ -545,6 +552,7 @@ ORACLES = {
     "remove_noise_terms": REMOVE_NOISE_TERMS_SQL,
     "term_counts": TERM_COUNTS_SQL,
     "class_term_counts": CLASS_TERM_COUNTS_SQL,
+    "topic_term_trends": TOPIC_TERM_TRENDS_SQL,
     "fold_plurals": FOLD_PLURALS_SQL,
     "top_terms": TOP_TERMS_SQL,
     "collocations": COLLOCATIONS_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.polarity import CATEGORIES
-from postlens.functions.text import remove_noise, remove_terms, tokenize
+from postlens.functions.text import remove_noise, remove_terms, tokenize, utc_day
 from postlens.operators import labelling, posts as post_ops, requests as req_ops, terms as term_ops
 from postlens.operators.shares import class_counts, pct, zero_filled_shares
 from postlens.plans.corpus import DEFAULT_TOPIC, current, labelled, topic_labelled
@@ -39,9 +39,9 @@ def remove_noise_terms(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
 
 
 def topic_terms_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
-                      noise: bool = True) -> DataFrame:
+                      noise: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """A topic's labelled posts with their (stop- and optionally noise-free) terms."""
-    rows = stop_removed_terms(spark, data_dir, topic_labelled(spark, data_dir, topic), topic)
+    rows = stop_removed_terms(spark, data_dir, topic_labelled(spark, data_dir, topic, carry), topic)
     return term_ops.remove_noise_terms(rows) if noise else rows
 
 
@@ -50,6 +50,16 @@ def term_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
     return term_ops.term_counts(topic_terms_table(spark, data_dir, topic))
 
 
+def topic_term_trends(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per UTC day of writing, occurrences of each term in a topic's English posts.
+
+    Follows how a topic's vocabulary shifts, next to its daily class shares.
+    """
+    rows = topic_terms_table(spark, data_dir, topic, carry=("created_at",)) \
+        .withColumn("day", utc_day(F.col("created_at")))
+    return term_ops.term_counts(rows, keys=("day",))
+
+
 def class_term_counts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Term occurrences per lexicon category of a topic's posts."""
     return term_ops.term_counts(topic_terms_table(spark, data_dir, topic), keys=("category",))

@@ -30,6 +30,7 @@ JOBS = {
     "remove_noise_terms": reports.remove_noise_terms,
     "term_counts": reports.term_counts,
     "class_term_counts": reports.class_term_counts,
+    "topic_term_trends": reports.topic_term_trends,
     "fold_plurals": reports.fold_plurals,
     "top_terms": reports.top_terms,
     "collocations": reports.collocations,

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from postlens.operators import terms as T
 
 
