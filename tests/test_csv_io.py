@@ -26,3 +26,19 @@ def test_labelled_stage_import(spark, tmp_path):
     assert [(r.clean_text, r.category) for r in rows] == [
         ('say "hi", ok', "positive"), (None, "neutral"), ("two\nlines", "negative"),
         ("plain", None)]
+
+
+def test_topic_export_matches_capped_posts(spark):
+    from pyspark.sql import functions as F
+
+    from postlens.operators.posts import resolved_text_no_newlines
+    from postlens.plans import dashboard
+    from tests.conftest import sf_dir, sorted_rows
+
+    folder = sf_dir("sf0.01")
+    got = dashboard.export_posts_csv(spark, folder).collect()
+    capped = dashboard.capped_topic_posts(spark, folder).select(
+        F.col("author").alias("username"),
+        F.when(resolved_text_no_newlines() != "", resolved_text_no_newlines()).alias("tweet"))
+    assert len(got) == 300
+    assert sorted_rows(got) == sorted_rows(capped.collect())
