@@ -18,10 +18,15 @@ TEST_FRACTION = 0.1
 
 
 def usable_documents(training: DataFrame) -> DataFrame:
-    """Distinct ``doc_id`` with clean text neither null nor empty and a category."""
-    return (training.dropDuplicates(["doc_id"])
+    """Distinct ``doc_id`` with clean text neither null nor empty and a category.
+
+    Rows sharing a ``doc_id`` are copies, so filtering before the dedupe is
+    equivalent and lets the filter reach the Parquet scan.
+    """
+    return (training
             .filter(F.col("clean_text").isNotNull() & (F.col("clean_text") != "")
-                    & F.col("category").isNotNull()))
+                    & F.col("category").isNotNull())
+            .dropDuplicates(["doc_id"]))
 
 
 def index_labels(usable: DataFrame) -> DataFrame:
