@@ -12,8 +12,9 @@ from postlens.functions.text import NEGATORS
 
 # Largest lexicon inlined into the plan as a literal map.  A lexicon is a
 # curated word list (tens to thousands of words); above this bound the entries
-# are attached with a shuffle join instead.
-MAX_INLINE_WORDS = 20_000
+# are attached with a shuffle join instead.  Tokens are first checked against
+# the word set (a hash lookup); only hits search the literal map.
+MAX_INLINE_WORDS = 5_000
 
 LEXICON_RULES = ("bad_word", "duplicate", "bad_polarity", "bad_intensity", "bad_flag")
 
@@ -62,11 +63,12 @@ def _entry_struct(polarity: float, intensity: float, is_modifier: bool) -> Colum
                     F.lit(bool(is_modifier)).alias("is_modifier"))
 
 
-def lexicon_map(lexicon: DataFrame, validate: bool = False) -> Column | None:
+def lexicon_map(lexicon: DataFrame, validate: bool = False) -> tuple[Column, list[str]] | None:
     """The lexicon as a literal ``map<word, struct(polarity, intensity, is_modifier)>``.
 
-    Returns None when the lexicon has more than ``MAX_INLINE_WORDS`` rows, so
-    nothing of unchecked size is ever inlined into a plan.  With ``validate``
+    Returns the map and its words, or None when the lexicon has more than
+    ``MAX_INLINE_WORDS`` rows, so nothing of unchecked size is ever inlined
+    into a plan.  With ``validate``
     the same single pass also applies the rules of :func:`validate_lexicon`.
     """
     rows = _with_failed_rules(lexicon).select(
@@ -80,10 +82,11 @@ def lexicon_map(lexicon: DataFrame, validate: bool = False) -> Column | None:
         _refuse([(r.word, reason) for r in rows for reason in r.failed])
     if not rows:
         return F.create_map().cast(
-            "map<string,struct<polarity:double,intensity:double,is_modifier:boolean>>")
-    keys = F.array(*[F.lit(r.word) for r in rows])
+            "map<string,struct<polarity:double,intensity:double,is_modifier:boolean>>"), []
+    words = [r.word for r in rows]
+    keys = F.array(*[F.lit(w) for w in words])
     values = F.array(*[_entry_struct(r.polarity, r.intensity, r.is_modifier) for r in rows])
-    return F.map_from_arrays(keys, values)
+    return F.map_from_arrays(keys, values), words
 
 
 def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
@@ -96,10 +99,13 @@ def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
     must be unique per row), a shuffle join that adaptive execution can split
     on hot words.
     """
-    lex_map = lexicon_map(lexicon, validate)
-    if lex_map is not None:
-        return df.withColumn(out, F.transform(F.col(tokens),
-                                              lambda t: F.try_element_at(lex_map, t)))
+    inline = lexicon_map(lexicon, validate)
+    if inline is not None:
+        lex_map, words = inline
+        if not words:
+            return df.withColumn(out, F.transform(F.col(tokens), lambda t: F.try_element_at(lex_map, t)))
+        return df.withColumn(out, F.transform(
+            F.col(tokens), lambda t: F.when(t.isin(*words), F.try_element_at(lex_map, t))))
     if not allow_join:
         raise ValueError(f"lexicon has more than {MAX_INLINE_WORDS} words")
     lex = lexicon.select(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import is_noise_term, remove_noise, remove_terms
+from postlens.functions.text import is_noise_term, remove_noise
 
 # Largest stop list inlined into the plan as a literal array; larger lists are
 # applied with a join on the exploded tokens.
@@ -38,9 +38,11 @@ def remove_stop_terms(df: DataFrame, tokens: str, key: str, stop_terms: DataFram
     """
     stops = stop_list(stop_terms)
     if stops is not None:
-        removed = F.array(*[F.lit(t) for t in [*stops, *topic_terms]]) if (stops or topic_terms) \
-            else F.array().cast("array<string>")
-        return df.withColumn(out, remove_terms(F.col(tokens), removed))
+        removed = [*stops, *topic_terms]
+        if not removed:
+            return df.withColumn(out, F.col(tokens))
+        # An IN list of literals becomes a hash set lookup per token.
+        return df.withColumn(out, F.filter(F.col(tokens), lambda t: ~t.isin(*removed)))
     exploded = df.select(key, F.posexplode(tokens).alias("_pos", "_t"))
     kept = (exploded.join(stop_terms.select(F.col("term").alias("_t")), "_t", "left_anti")
             .filter(~F.col("_t").isin(*topic_terms) if topic_terms else F.lit(True))

@@ -230,9 +230,9 @@ def request_top_terms(spark: SparkSession, data_dir: str, k: int = term_ops.TOP_
     stops = term_ops.stop_list(tables.read_stop_terms(spark, data_dir))
     if stops is None:
         raise ValueError("stop list too large to inline")
-    stop_arr = F.array(*[F.lit(s) for s in stops]) if stops else F.array().cast("array<string>")
     tokens = tokenize(F.col("clean_text"))
-    kept = remove_noise(remove_terms(remove_terms(tokens, stop_arr), F.col("terms")))
+    without_stops = F.filter(tokens, lambda t: ~t.isin(*stops)) if stops else tokens
+    kept = remove_noise(remove_terms(without_stops, F.col("terms")))
     with_terms = posts.withColumn("_cap_key", F.coalesce(F.col("cap"), F.lit(-1))) \
         .select("lang", "topic_key", "cap", "_cap_key", kept.alias("terms"))
     gkeys = ("lang", "topic_key", "_cap_key")
