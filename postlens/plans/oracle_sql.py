@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+"""Expected results as SQL (DuckDB dialect) for the jobs whose output SQL can state.
 
 Each constant is a complete statement over the input tables registered as
 views under their own names (posts, lexicon, stop_terms, topic_requests,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.operators import features as feat
 from postlens.operators import models as model_ops
 
+# A made-up five-document corpus.
 ROWS = [(1, "good day", "positive"), (2, "good good spark", "positive"), (3, "good", "positive"),
         (4, "bad day", "negative"), (5, "a day", "neutral")]
 SCHEMA = "doc_id long, clean_text string, category string"

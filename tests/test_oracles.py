@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every job with an SQL statement of its result gives the same rows in DuckDB."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import tokenize
 from postlens.operators import lexicon as L
 
+# A made-up lexicon and texts.
 LEXICON = [("good", 0.5, 1.0, False), ("great", 0.75, 1.0, False), ("bad", -0.5, 1.0, False),
            ("very", 0.25, 2.0, True), ("slightly", 0.0, 0.5, True)]
 SCHEMA = "word string, polarity double, intensity double, is_modifier boolean"

@@ -1,4 +1,4 @@
-"""Random inputs: Spark expressions against plain Python references."""
+"""Random inputs: Spark expressions against plain Python implementations."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def py_clean(text: str) -> str:
 
 @SETTINGS
 @given(TEXTS)
-def test_cleaning_matches_reference(spark, texts):
+def test_cleaning_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(T.clean_text(F.col("t"))).collect()]
     assert got == [py_clean(t) for t in texts]
@@ -37,7 +37,7 @@ def test_cleaning_matches_reference(spark, texts):
 
 @SETTINGS
 @given(TEXTS)
-def test_terms_and_tokens_match_reference(spark, texts):
+def test_terms_and_tokens_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(T.text_terms(F.col("t")).alias("terms"),
                      T.tokenize(T.clean_text(F.col("t"))).alias("tokens")).collect()
@@ -79,7 +79,7 @@ def py_polarity(tokens: list[str]) -> float:
 
 @SETTINGS
 @given(st.lists(st.lists(WORDS, max_size=9), min_size=30, max_size=80))
-def test_polarity_matches_reference(spark, docs):
+def test_polarity_matches_python(spark, docs):
     lex = spark.createDataFrame([(w, *v) for w, v in LEXICON.items()],
                                 "word string, polarity double, intensity double, is_modifier boolean")
     df = spark.createDataFrame(list(enumerate(docs)), "id long, tok array<string>")

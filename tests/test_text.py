@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 
+# Made-up post texts, one per cleaning rule.
 CLEAN_CASES = [
     ("@bob I love it!!! https://t.co/Ab1", "I love it"),
     ("#Spark rocks", "Spark rocks"),
