@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import strip_newlines, text_terms, topic_terms_py
+from postlens.sources.workspace import materialize
+
+# Largest set of post ids broadcast to every task to pre-filter the feed
+# (a hash set of longs: tens of megabytes).  Above it a shuffle semi-join is
+# used, whose partitioning the version dedupe then reuses.
+MAX_BROADCAST_IDS = 2_000_000
+
+# Below this many raw rows the whole feed is deduplicated directly: the extra
+# filtered pass that finds candidate posts costs more than the shuffle saves.
+MIN_ROWS_FOR_PREFILTER = 5_000_000
 
 POST_COLUMNS = ("post_id", "created_at", "ingested_at", "lang", "user", "full_text",
                 "retweeted_status")
@@ -44,6 +54,24 @@ def current_posts(posts: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
+def current_posts_where(posts: DataFrame, condition) -> DataFrame:
+    """Current versions of the posts that have at least one version meeting ``condition``.
+
+    Only the versions of those posts are shuffled.  Callers must filter the
+    result with a condition that implies ``condition`` on the current version
+    (a language and topic test, say); then the result equals filtering
+    ``current_posts(posts)``, at a fraction of the shuffle for selective tests.
+    The row count of a Parquet feed comes from file footers, so checking the
+    feed size first is cheap.
+    """
+    if posts.count() < MIN_ROWS_FOR_PREFILTER:
+        return current_posts(posts)
+    ids = materialize(posts.filter(condition).select("post_id").distinct(), "candidate-ids")
+    small = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
+    kept = posts.join(F.broadcast(ids) if small else ids, "post_id", "left_semi")
+    return current_posts(kept)
+
+
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
     """Keep posts whose language code is exactly ``lang``."""
     return posts.filter(F.col("lang") == F.lit(lang))

@@ -42,10 +42,22 @@ def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", clean_text(strip_newlines(F.col("full_text"))).alias("clean_text"))
 
 
+def topic_current(spark: SparkSession, data_dir: str, topic: str, lang: str = "en") -> DataFrame:
+    """Current versions of the posts with some version in ``lang`` matching ``topic``.
+
+    A superset of the topic's current matches; callers apply the language and
+    topic filters again to the current versions.
+    """
+    terms = post_ops.require_terms(topic)
+    raw = F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text"))
+    condition = (F.col("lang") == F.lit(lang)) & post_ops.matches_topic(raw, terms)
+    return post_ops.current_posts_where(tables.read_posts(spark, data_dir), condition)
+
+
 def search_posts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                  lang: str = "en") -> DataFrame:
     """Current posts in ``lang`` mentioning every term of ``topic``."""
-    return post_ops.search_posts(current(spark, data_dir), topic, lang)
+    return post_ops.search_posts(topic_current(spark, data_dir, topic, lang), topic, lang)
 
 
 def latest_posts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -91,7 +103,9 @@ def topic_labelled(spark: SparkSession, data_dir: str, topic: str,
                    carry: Sequence[str] = ()) -> DataFrame:
     """Labelled English posts whose resolved text (line feeds kept) matches ``topic``."""
     terms = post_ops.require_terms(topic)
-    rows = labelled(spark, data_dir, carry=("raw_text", *carry))
+    lexicon = tables.read_lexicon(spark, data_dir)
+    rows = labelling.label_posts(topic_current(spark, data_dir, topic), lexicon, "en",
+                                 carry=("raw_text", *carry))
     return rows.filter(post_ops.matches_topic(F.col("raw_text"), terms)).drop("raw_text")
 
 

@@ -12,7 +12,7 @@ from postlens.operators import labelling, posts as post_ops, sketches, terms as
 from postlens.operators import models as model_ops
 from postlens.operators.shares import class_shares
 from postlens.plans import reports, training
-from postlens.plans.corpus import DEFAULT_TOPIC, current, labelled
+from postlens.plans.corpus import DEFAULT_TOPIC, labelled, topic_current
 from postlens.sources import csv_io, tables
 from postlens.sources.workspace import run_dir
 
@@ -24,7 +24,8 @@ def capped_topic_posts(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
                        lang: str = "en", cap: int | None = REPORT_CAP) -> DataFrame:
     """The ``cap`` newest current posts of a topic search (all columns, with rank)."""
     terms = post_ops.require_terms(topic)
-    cur = post_ops.with_resolved(post_ops.filter_language(current(spark, data_dir), lang))
+    candidates = topic_current(spark, data_dir, topic, lang)
+    cur = post_ops.with_resolved(post_ops.filter_language(candidates, lang))
     found = cur.filter(post_ops.matches_topic(F.col("raw_text"), terms))
     return post_ops.latest_posts(found, cap)
 

@@ -46,3 +46,16 @@ def test_global_rank_matches_a_single_ordering(spark):
     assert got == expected
     capped = P.latest_posts(df, 10).orderBy("rank").collect()
     assert [r.post_id for r in capped] == sorted(expected, key=expected.get)[:10]
+
+
+def test_prefiltered_versions_equal_full_dedupe(spark, monkeypatch):
+    posts = spark.createDataFrame(ROWS, POSTS)
+    condition = (F.col("lang") == "en") & P.matches_topic(
+        F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text")), ["spark"])
+    full = P.current_posts(posts).filter(condition)
+    for threshold, broadcast_limit in ((0, 2_000_000), (0, 0), (10**9, 0)):
+        monkeypatch.setattr(P, "MIN_ROWS_FOR_PREFILTER", threshold)
+        monkeypatch.setattr(P, "MAX_BROADCAST_IDS", broadcast_limit)
+        got = P.current_posts_where(posts, condition).filter(condition)
+        assert sorted(map(tuple, got.collect()), key=repr) == \
+            sorted(map(tuple, full.collect()), key=repr)
