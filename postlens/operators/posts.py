@@ -54,6 +54,27 @@ def current_posts(posts: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
+def current_posts_of(posts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Current versions of the posts whose ``post_id`` is in ``ids``.
+
+    The id set is written once; it is broadcast when its counted size is under
+    ``MAX_BROADCAST_IDS`` (the feed is then filtered before any shuffle), and
+    joined by a shuffle otherwise, whose partitioning the dedupe reuses.
+    """
+    ids = materialize(ids.select("post_id").distinct(), "candidate-ids")
+    small = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
+    kept = posts.join(F.broadcast(ids) if small else ids, "post_id", "left_semi")
+    return current_posts(kept)
+
+
+def is_large(posts: DataFrame) -> bool:
+    """Is the feed large enough for a candidate pre-filter to pay off?
+
+    The row count of a Parquet feed comes from file footers, so it is cheap.
+    """
+    return posts.count() >= MIN_ROWS_FOR_PREFILTER
+
+
 def current_posts_where(posts: DataFrame, condition) -> DataFrame:
     """Current versions of the posts that have at least one version meeting ``condition``.
 
@@ -61,15 +82,11 @@ def current_posts_where(posts: DataFrame, condition) -> DataFrame:
     result with a condition that implies ``condition`` on the current version
     (a language and topic test, say); then the result equals filtering
     ``current_posts(posts)``, at a fraction of the shuffle for selective tests.
-    The row count of a Parquet feed comes from file footers, so checking the
-    feed size first is cheap.
+    Small feeds are deduplicated directly.
     """
-    if posts.count() < MIN_ROWS_FOR_PREFILTER:
+    if not is_large(posts):
         return current_posts(posts)
-    ids = materialize(posts.filter(condition).select("post_id").distinct(), "candidate-ids")
-    small = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
-    kept = posts.join(F.broadcast(ids) if small else ids, "post_id", "left_semi")
-    return current_posts(kept)
+    return current_posts_of(posts, posts.filter(condition))
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:

@@ -9,7 +9,7 @@ from postlens.functions.polarity import CATEGORIES
 from postlens.functions.text import remove_noise, remove_terms, tokenize, utc_day
 from postlens.operators import labelling, posts as post_ops, requests as req_ops, terms as term_ops
 from postlens.operators.shares import class_counts, pct, zero_filled_shares
-from postlens.plans.corpus import DEFAULT_TOPIC, current, labelled, topic_labelled
+from postlens.plans.corpus import DEFAULT_TOPIC, labelled, topic_labelled
 from postlens.sources import tables
 from postlens.sources.workspace import materialize
 
@@ -152,8 +152,16 @@ def _capped_posts(spark: SparkSession, data_dir: str, reqs: DataFrame) -> DataFr
     combos = reqs.select("lang", "topic_key", "terms", "cap").dropDuplicates(
         ["lang", "topic_key", "cap"])
     topics = combos.select("lang", "topic_key", "terms").dropDuplicates(["lang", "topic_key"])
+    # Only posts with some version matching some requested topic can qualify;
+    # on large feeds only their versions are deduplicated.
+    raw = tables.read_posts(spark, data_dir)
+    if post_ops.is_large(raw):
+        candidates = req_ops.match_topics(post_ops.with_resolved(raw), topics)
+        versions = post_ops.current_posts_of(raw, candidates)
+    else:
+        versions = post_ops.current_posts(raw)
     # The current posts feed both the matching and the labelling: computed once.
-    cur = materialize(labelling.prepare_text(current(spark, data_dir)).select(
+    cur = materialize(labelling.prepare_text(versions).select(
         "post_id", "created_at", "lang", "author", "raw_text", "text", "complete"), "current")
     matched = req_ops.match_topics(cur, topics, carry=("created_at",))
     selected = materialize(req_ops.cap_matches(matched, combos.select("lang", "topic_key", "cap")),
