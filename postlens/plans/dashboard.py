@@ -67,7 +67,7 @@ def build_topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
     path = f"{run_dir(spark, 'topic-report')}/scored"
     pred.write.parquet(path)
     scored = spark.read.parquet(path)
-    shares = class_shares(scored, category="predicted").select("category", "n", "pct")
+    shares = class_shares(scored, category="predicted", digits=None).select("category", "n", "pct")
     preview = scored.orderBy("post_id").limit(PREVIEW_ROWS).select(
         "post_id", "text", tokenize(F.col("clean_text")).alias("tokens"), "predicted")
     stops = tables.read_stop_terms(spark, data_dir)
