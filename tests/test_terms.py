@@ -88,3 +88,12 @@ def test_pairs_never_span_posts(spark):
     lists = [["a", "b"], ["c", "d"]]
     pairs = {(r.a, r.b) for r in T.pair_counts(rows_of(spark, lists)).collect()}
     assert pairs == {("a", "b"), ("c", "d")}
+
+
+def test_promoted_pairs_take_their_counts(spark):
+    counts = spark.createDataFrame([("all", "a", 5), ("all", "b", 4), ("all", "c", 1),
+                                    ("all", "d", 2)], "scope string, term string, n long")
+    pairs = spark.createDataFrame([("all", "a b", 3), ("all", "c d", 1)],
+                                  "scope string, term string, n long")
+    got = {r.term: r.n for r in T.promote_pairs(counts, pairs, keys=("scope",)).collect()}
+    assert got == {"a": 2, "b": 1, "d": 1, "a b": 3, "c d": 1}
