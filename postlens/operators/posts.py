@@ -167,22 +167,30 @@ def latest_posts(matches: DataFrame, n: int | None = 300) -> DataFrame:
 def global_rank(df: DataFrame, name: str = "rank") -> DataFrame:
     """Rank every row newest first without pulling the rows into one task.
 
-    rank = (posts in later seconds) + (position within its own second).  The
-    per-second counts are a small aggregate whose running sum is the offset;
-    positions within a second come from a window partitioned by the second.
+    rank = (rows in later seconds) + (position within its own second).  The
+    offset of a second is the count of rows in later days (a running sum over
+    days, a few hundred rows) plus the count in later seconds of the same day
+    (a running sum within each day, at most 86,400 rows per task).  Positions
+    within a second come from a window partitioned by the second.
     """
-    sec = F.unix_seconds(F.col("created_at"))
-    keyed = df.withColumn("_sec", sec)
-    per_sec = keyed.groupBy("_sec").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_sec.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy(F.col("_sec").desc())
-                         .rowsBetween(Window.unboundedPreceding, -1)))
+    keyed = df.withColumn("_sec", F.unix_seconds(F.col("created_at"))) \
+        .withColumn("_day", F.floor(F.col("_sec") / F.lit(86400)))
+    per_sec = keyed.groupBy("_day", "_sec").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.unboundedPreceding
+    per_day = per_sec.groupBy("_day").agg(F.sum("_n").alias("_day_n")).withColumn(
+        "_day_offset",
+        F.coalesce(F.sum("_day_n").over(Window.orderBy(F.col("_day").desc())
+                                        .rowsBetween(earlier, -1)), F.lit(0)))
+    in_day = F.coalesce(F.sum("_n").over(Window.partitionBy("_day").orderBy(F.col("_sec").desc())
+                                         .rowsBetween(earlier, -1)), F.lit(0))
+    offsets = (per_sec.withColumn("_in_day", in_day)
+               .join(per_day.select("_day", "_day_offset"), "_day")
+               .select("_sec", (F.col("_day_offset") + F.col("_in_day")).alias("_offset")))
     local = F.row_number().over(Window.partitionBy("_sec").orderBy(F.col("post_id").desc()))
     return (keyed.withColumn("_local", local)
-            .join(offsets.select("_sec", "_offset"), "_sec")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_sec", "_local", "_offset"))
+            .join(offsets, "_sec")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_sec", "_day", "_local", "_offset"))
 
 
 def resolved_text_no_newlines():

@@ -38,7 +38,8 @@ def test_current_versions_and_search(spark):
 
 
 def test_global_rank_matches_a_single_ordering(spark):
-    rows = [(i, t(i % 7)) for i in range(200)]
+    days = [dt.timedelta(days=d) for d in (0, 1, 3)]
+    rows = [(i, t(i % 7) + days[i % 3]) for i in range(300)]
     df = spark.createDataFrame(rows, "post_id long, created_at timestamp").repartition(5)
     got = {r.post_id: r.rank for r in P.global_rank(df).collect()}
     w = Window.orderBy(F.col("created_at").desc(), F.col("post_id").desc())
