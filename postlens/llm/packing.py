@@ -88,7 +88,9 @@ class WordTokenizer:
                         "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
-        words = text.split()
+        # The tokenizer keeps four control characters that Python takes for white space.
+        plain = not any(c in text for c in "\x1c\x1d\x1e\x1f")
+        words = text.split() if plain else regex.findall(r"[\S\x1c-\x1f]+", text)
         known = self._words
         if len(known) + len(self._known) > _CACHED_WORDS:
             known.clear()
