@@ -87,14 +87,3 @@ def hashed_counts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return (hashed.select(key, F.explode(sparse_entries(F.col("raw_features"))).alias("_e"))
             .select(key, F.col("_e.bucket").alias("bucket"),
                     F.col("_e.value").cast("bigint").alias("tf")))
-
-
-def idf_table(counts: DataFrame, n_docs: Column | int, key: str = "doc_id") -> DataFrame:
-    """``bucket, df, idf``: ln((m+1)/(df+1)), 0 below the minimum document frequency."""
-    m = n_docs if isinstance(n_docs, Column) else F.lit(int(n_docs))
-    per_bucket = counts.groupBy("bucket").agg(F.countDistinct(key).alias("df"))
-    value = F.when(F.col("df") >= MIN_DOC_FREQ,
-                   F.log((m + F.lit(1)).cast("double") / (F.col("df") + F.lit(1)).cast("double"))) \
-        .otherwise(F.lit(0.0))
-    return per_bucket.select(F.col("bucket").cast("int").alias("bucket"),
-                             F.col("df").cast("bigint").alias("df"), value.alias("idf"))

@@ -25,7 +25,7 @@ def _with_failed_rules(lexicon: DataFrame) -> DataFrame:
     counted = lexicon.withColumn("_occurrences",
                                  F.count(F.lit(1)).over(Window.partitionBy("word")))
     checks = F.array(
-        F.when(word.isNull() | ~word.rlike("^[a-z0-9]+$"), F.lit("bad_word")),
+        F.when(word.isNull() | (word == "") | word.rlike("[^a-z0-9]"), F.lit("bad_word")),
         F.when(word.isNotNull() & (F.col("_occurrences") > 1), F.lit("duplicate")),
         F.when(pol.isNull() | F.isnan(pol) | (pol < -1) | (pol > 1), F.lit("bad_polarity")),
         F.when(inten.isNull() | F.isnan(inten) | ~(inten > 0), F.lit("bad_intensity")),

@@ -102,3 +102,36 @@ def predict(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ("post_
         F.element_at(label_arr, F.col("prediction").cast("int") + 1).alias("predicted"),
         vector_to_array(F.col("probability")).alias("probability"),
         label_arr.alias("labels"))
+
+
+def predict_models(models: dict[str, PipelineModel], df: DataFrame,
+                   keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
+    """``keep..., predictions``: one prediction of each model per row of ``df``.
+
+    The models must have been fitted together (see :func:`fit_models`): their
+    shared feature stages run once.  ``predictions`` holds a struct of
+    ``model, predicted, probability, labels`` per model, in the order given.
+    """
+    carried = [F.col(c).alias(f"_keep_{c}") for c in keep]
+    features = PipelineModel(stages=next(iter(models.values())).stages[:-1])
+    rows = features.transform(df.select(*carried, "clean_text"))
+    predictions = []
+    for k, (name, model) in enumerate(models.items()):
+        classifier = model.stages[-1].copy()
+        classifier.setRawPredictionCol(f"_raw_{k}").setProbabilityCol(f"_probability_{k}") \
+            .setPredictionCol(f"_prediction_{k}")
+        rows = classifier.transform(rows)
+        labels = F.array(*[F.lit(c) for c in model_labels(model)])
+        predictions.append(F.struct(
+            F.lit(name).alias("model"),
+            F.element_at(labels, F.col(f"_prediction_{k}").cast("int") + 1).alias("predicted"),
+            vector_to_array(F.col(f"_probability_{k}")).alias("probability"),
+            labels.alias("labels")))
+    return rows.select(*[F.col(f"_keep_{c}").alias(c) for c in keep],
+                       F.array(*predictions).alias("predictions"))
+
+
+def by_model(predictions: DataFrame) -> DataFrame:
+    """One row per model of :func:`predict_models` output."""
+    keep = [c for c in predictions.columns if c != "predictions"]
+    return predictions.select(*keep, F.inline("predictions"))

@@ -13,10 +13,6 @@ from postlens.sources.workspace import materialize
 # used, whose partitioning the version dedupe then reuses.
 MAX_BROADCAST_IDS = 2_000_000
 
-# Below this many raw rows the whole feed is deduplicated directly: the extra
-# filtered pass that finds candidate posts costs more than the shuffle saves.
-MIN_ROWS_FOR_PREFILTER = 5_000_000
-
 POST_COLUMNS = ("post_id", "created_at", "ingested_at", "lang", "user", "full_text",
                 "retweeted_status")
 
@@ -67,25 +63,14 @@ def current_posts_of(posts: DataFrame, ids: DataFrame) -> DataFrame:
     return current_posts(kept)
 
 
-def is_large(posts: DataFrame) -> bool:
-    """Is the feed large enough for a candidate pre-filter to pay off?
-
-    The row count of a Parquet feed comes from file footers, so it is cheap.
-    """
-    return posts.count() >= MIN_ROWS_FOR_PREFILTER
-
-
 def current_posts_where(posts: DataFrame, condition) -> DataFrame:
     """Current versions of the posts that have at least one version meeting ``condition``.
 
     Only the versions of those posts are shuffled.  Callers must filter the
     result with a condition that implies ``condition`` on the current version
     (a language and topic test, say); then the result equals filtering
-    ``current_posts(posts)``, at a fraction of the shuffle for selective tests.
-    Small feeds are deduplicated directly.
+    ``current_posts(posts)``, at a fraction of the shuffle.
     """
-    if not is_large(posts):
-        return current_posts(posts)
     return current_posts_of(posts, posts.filter(condition))
 
 
@@ -156,41 +141,32 @@ def latest_posts(matches: DataFrame, n: int | None = 300) -> DataFrame:
 
     Order: ``created_at`` then ``post_id``, both descending.  With a cap the
     plan is a distributed top-k (``TakeOrderedAndProject``) and only ``n``
-    rows are ranked; ``n=None`` ranks every row with :func:`global_rank`.
+    rows are ranked; ``n=None`` ranks every row with :func:`number_rows`.
     """
     if n is None:
-        return global_rank(matches, "rank")
+        return number_rows(matches, newest_first(), "rank")
     top = matches.orderBy(*newest_first()).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
 
 
-def global_rank(df: DataFrame, name: str = "rank") -> DataFrame:
-    """Rank every row newest first without pulling the rows into one task.
+def number_rows(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Number rows from 1 in a total order, without pulling them into one task.
 
-    rank = (rows in later seconds) + (position within its own second).  The
-    offset of a second is the count of rows in later days (a running sum over
-    days, a few hundred rows) plus the count in later seconds of the same day
-    (a running sum within each day, at most 86,400 rows per task).  Positions
-    within a second come from a window partitioned by the second.
+    The rows are range-partitioned by the whole sort key, so not even one
+    busy instant is tied to one task, and written once, because the bounds of
+    the ranges can differ between runs.  A row's number is its place in its
+    range plus the sizes of the ranges before it (one row per range).
     """
-    keyed = df.withColumn("_sec", F.unix_seconds(F.col("created_at"))) \
-        .withColumn("_day", F.floor(F.col("_sec") / F.lit(86400)))
-    per_sec = keyed.groupBy("_day", "_sec").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.unboundedPreceding
-    per_day = per_sec.groupBy("_day").agg(F.sum("_n").alias("_day_n")).withColumn(
-        "_day_offset",
-        F.coalesce(F.sum("_day_n").over(Window.orderBy(F.col("_day").desc())
-                                        .rowsBetween(earlier, -1)), F.lit(0)))
-    in_day = F.coalesce(F.sum("_n").over(Window.partitionBy("_day").orderBy(F.col("_sec").desc())
-                                         .rowsBetween(earlier, -1)), F.lit(0))
-    offsets = (per_sec.withColumn("_in_day", in_day)
-               .join(per_day.select("_day", "_day_offset"), "_day")
-               .select("_sec", (F.col("_day_offset") + F.col("_in_day")).alias("_offset")))
-    local = F.row_number().over(Window.partitionBy("_sec").orderBy(F.col("post_id").desc()))
-    return (keyed.withColumn("_local", local)
-            .join(offsets, "_sec")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_sec", "_day", "_local", "_offset"))
+    placed = materialize(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()),
+                         "ordered-rows")
+    part = F.shiftright("_at", 33)  # the id's upper bits; the lower 33 count within it
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(part.alias("_part")).count()
+               .select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before")))
+    number = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return (placed.join(F.broadcast(offsets), part == F.col("_part"))
+            .withColumn(name, number.cast("int"))
+            .drop("_at", "_part", "_before"))
 
 
 def resolved_text_no_newlines():

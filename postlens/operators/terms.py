@@ -117,7 +117,8 @@ def collocations(df: DataFrame, keys: Sequence[str] = (), terms: str = "terms",
     ca = unigrams.select(*keys, F.col("term").alias("a"), F.col("n").alias("_ca"))
     cb = unigrams.select(*keys, F.col("term").alias("b"), F.col("n").alias("_cb"))
     joined = pairs.join(ca, [*keys, "a"]).join(cb, [*keys, "b"])
-    joined = joined.join(totals, list(keys))
+    # One row per group, so the totals are small enough for every task.
+    joined = joined.join(F.broadcast(totals), list(keys))
     k1, n1 = F.col("n").cast("double"), F.col("_ca").cast("double")
     cb_d, total = F.col("_cb").cast("double"), F.col("_N").cast("double")
     k2, n2 = cb_d - k1, total - n1
@@ -159,11 +160,18 @@ def top_terms(counts: DataFrame, keys: Sequence[str] = (), k: int = TOP_TERMS) -
 def promote_pairs(counts: DataFrame, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add strong pairs as terms and take their counts from both words.
 
-    ``counts``: ``keys..., term, n``; ``pairs``: output of :func:`collocations`.
-    Terms left at 0 or below are dropped.
+    ``counts``: ``keys..., term, n`` after :func:`fold_plurals`; ``pairs``:
+    output of :func:`collocations`.  A word whose plural was folded is no longer
+    among the terms, so its pairs are taken from the singular.  Terms left at 0
+    or below are dropped.
     """
-    words = pairs.select(*keys, "n", F.explode(F.split("term", " ")).alias("term"))
-    taken = words.groupBy(*keys, "term").agg(F.sum("n").alias("_taken"))
+    words = pairs.select(*keys, "n", F.explode(F.split("term", " ")).alias("_word"))
+    present = counts.select(*keys, F.col("term").alias("_word"), F.lit(True).alias("_present"))
+    taken = (words.groupBy(*keys, "_word").agg(F.sum("n").alias("_n"))
+             .join(present, [*keys, "_word"], "left")
+             .withColumn("term", F.when(F.col("_present"), F.col("_word"))
+                         .otherwise(F.expr("substring(_word, 1, length(_word) - 1)")))
+             .groupBy(*keys, "term").agg(F.sum("_n").alias("_taken")))
     reduced = (counts.join(taken, [*keys, "term"], "left")
                .withColumn("n", F.col("n") - F.coalesce(F.col("_taken"), F.lit(0)))
                .drop("_taken"))

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.polarity import CATEGORIES
 from postlens.functions.text import NEGATORS, clean_text, strip_newlines, tokenize, utc_day
 from postlens.operators import labelling, lexicon as lex_ops, posts as post_ops
 from postlens.operators import shares as share_ops
 from postlens.sources import tables
-from postlens.sources.workspace import run_dir
+from postlens.sources.workspace import materialize, run_dir
 
 DEFAULT_TOPIC = "#Spark"
 
@@ -103,10 +104,9 @@ def topic_labelled(spark: SparkSession, data_dir: str, topic: str,
                    carry: Sequence[str] = ()) -> DataFrame:
     """Labelled English posts whose resolved text (line feeds kept) matches ``topic``."""
     terms = post_ops.require_terms(topic)
-    lexicon = tables.read_lexicon(spark, data_dir)
-    rows = labelling.label_posts(topic_current(spark, data_dir, topic), lexicon, "en",
-                                 carry=("raw_text", *carry))
-    return rows.filter(post_ops.matches_topic(F.col("raw_text"), terms)).drop("raw_text")
+    found = post_ops.with_resolved(topic_current(spark, data_dir, topic)) \
+        .filter(post_ops.matches_topic(F.col("raw_text"), terms)).drop("author", "raw_text")
+    return labelling.label_posts(found, tables.read_lexicon(spark, data_dir), "en", carry=carry)
 
 
 def class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +120,23 @@ def topic_lexicon_shares(spark: SparkSession, data_dir: str,
     return share_ops.class_shares(topic_labelled(spark, data_dir, topic)).select("category", "n", "pct")
 
 
+def topic_originals(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """How far a topic's sentiment rests on a few much-reposted originals.
+
+    Per original post: the topic's posts that repeat it (itself included), their
+    authors, their lexicon categories and their share of all posts counted.
+    """
+    rows = materialize(
+        topic_labelled(spark, data_dir, topic, carry=("retweeted_status",))
+        .select(F.coalesce("retweeted_status.id", "post_id").alias("original_id"),
+                "author", "category"), "topic-originals")
+    total = rows.count()
+    return rows.groupBy("original_id").agg(
+        F.count("*").alias("n_posts"), F.countDistinct("author").alias("n_authors"),
+        *[F.count_if(F.col("category") == c).alias(f"n_{c}") for c in CATEGORIES],
+        (F.lit(100.0) * F.count("*") / F.lit(total)).alias("pct"))
+
+
 def daily_topic_shares(spark: SparkSession, data_dir: str,
                        topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per UTC day of writing: lexicon class counts and shares of a topic's posts."""
@@ -157,12 +174,17 @@ def quarantine_rules(posts: DataFrame) -> DataFrame:
     """
     ws = " \t\n\r\u00a0"
     text_blank = F.col("full_text").isNull() | (F.length(F.translate(F.col("full_text"), ws, "")) == 0)
-    newest = F.max("ingested_at").over(Window.partitionBy("post_id"))
+    # Only posts with a later arrival have superseded rows.  Their newest times
+    # are written once, so that the join can split a post with many versions.
+    newest = materialize(
+        posts.groupBy("post_id").agg(F.min("ingested_at").alias("_oldest"),
+                                     F.max("ingested_at").alias("_newest"))
+        .filter("_oldest < _newest").select("post_id", "_newest"), "newest-arrivals")
     cols = list(post_ops.POST_COLUMNS)
     # Exact copies collapse first (map-side, so even a row copied millions of
     # times moves once per task), then each distinct row is judged once.
     distinct_rows = posts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    judged = distinct_rows.withColumn("_newest", newest)
+    judged = distinct_rows.join(newest, "post_id", "left")
     reasons = F.array(
         F.when(F.col("user").isNull() | F.col("user.screen_name").isNull(),
                F.struct(F.lit("no_author").alias("reason"), F.col("_copies").alias("n"))),

@@ -14,7 +14,7 @@ from postlens.operators.shares import class_shares
 from postlens.plans import reports, training
 from postlens.plans.corpus import DEFAULT_TOPIC, labelled, topic_current
 from postlens.sources import csv_io, tables
-from postlens.sources.workspace import run_dir
+from postlens.sources.workspace import materialize, run_dir
 
 REPORT_CAP = 300
 PREVIEW_ROWS = 10
@@ -48,40 +48,75 @@ def report_preview(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
 
 @dataclass
 class TopicReport:
+    """A topic report's tables, as written under ``path``."""
+
+    path: str
+    posts: DataFrame
     shares: DataFrame
     preview: DataFrame
     top_terms: DataFrame
 
 
-def build_topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
-                       lang: str = "en", cap: int = REPORT_CAP,
-                       seed: int = training.DEFAULT_SEED) -> TopicReport:
-    """Shares of predicted classes, a preview and the term clouds of one topic.
+def report_predictions(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                       cap: int | None = REPORT_CAP, lang: str = "en",
+                       trained: training.Trained | None = None) -> DataFrame:
+    """The posts behind a topic report with tokens and the logistic model's prediction.
 
-    The capped posts are labelled and classified once and written to the
-    shared folder; the three outputs are read from that table.
+    ``position`` counts from 1 by ``post_id``; the first ten are the preview.
     """
     rows = capped_labelled(spark, data_dir, topic, lang, cap)
-    model = training.train_models(spark, data_dir, seed).models[model_ops.LOGISTIC]
-    pred = model_ops.predict(model, rows, keep=("post_id", "text", "clean_text", "category"))
-    path = f"{run_dir(spark, 'topic-report')}/scored"
-    pred.write.parquet(path)
-    scored = spark.read.parquet(path)
-    shares = class_shares(scored, category="predicted", digits=None).select("category", "n", "pct")
-    preview = scored.orderBy("post_id").limit(PREVIEW_ROWS).select(
-        "post_id", "text", tokenize(F.col("clean_text")).alias("tokens"), "predicted")
-    stops = tables.read_stop_terms(spark, data_dir)
-    with_terms = term_ops.remove_stop_terms(
-        scored.withColumn("_tokens", tokenize(F.col("clean_text"))), "_tokens", "post_id",
-        stops, post_ops.require_terms(topic))
-    cloud_rows = term_ops.remove_noise_terms(with_terms)
-    top = term_ops.top_terms(reports.scoped_counts(cloud_rows, category="predicted"),
-                             keys=("scope",))
-    return TopicReport(shares, preview, top)
+    trained = trained or training.train_models(spark, data_dir)
+    found = model_ops.predict(trained.models[model_ops.LOGISTIC], rows,
+                              keep=("post_id", "clean_text"))
+    return post_ops.number_rows(found, [F.col("post_id")], "position").select(
+        "post_id", "position", "clean_text", tokenize(F.col("clean_text")).alias("tokens"),
+        "predicted")
+
+
+def clouds_of(spark: SparkSession, data_dir: str, posts: DataFrame, topic: str,
+              k: int = term_ops.TOP_TERMS) -> DataFrame:
+    """Top terms over all ``posts`` (see :func:`report_predictions`) and by predicted class."""
+    rows = term_ops.remove_stop_terms(posts, "tokens", "post_id",
+                                      tables.read_stop_terms(spark, data_dir),
+                                      post_ops.require_terms(topic))
+    counts = reports.scoped_counts(term_ops.remove_noise_terms(rows), category="predicted")
+    return term_ops.top_terms(counts, keys=("scope",), k=k)
+
+
+def report_clouds(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                  cap: int | None = REPORT_CAP, k: int = term_ops.TOP_TERMS,
+                  trained: training.Trained | None = None) -> DataFrame:
+    """Term clouds of a topic report: all its posts, and those predicted positive or negative."""
+    posts = report_predictions(spark, data_dir, topic, cap, trained=trained)
+    return clouds_of(spark, data_dir, materialize(posts, "report-posts"), topic, k)
+
+
+def build_topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
+                       lang: str = "en", cap: int | None = REPORT_CAP,
+                       trained: training.Trained | None = None) -> TopicReport:
+    """Write a topic's posts with predictions, class shares, preview and term clouds.
+
+    The capped posts are labelled and classified once; the other tables are
+    worked out from the written ones.
+    """
+    path = run_dir(spark, "topic-report")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    posts = stored(report_predictions(spark, data_dir, topic, cap, lang, trained), "posts")
+    shares = class_shares(posts, category="predicted", digits=None).select("category", "n", "pct")
+    preview = posts.filter(F.col("position") <= PREVIEW_ROWS)
+    return TopicReport(path, posts, stored(shares, "shares"), stored(preview, "preview"),
+                       stored(clouds_of(spark, data_dir, posts, topic), "top_terms"))
 
 
 def topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Predicted class counts and shares of a topic's newest 300 English posts."""
+    """Predicted class counts and shares of a topic's newest 300 English posts.
+
+    The whole report is written; see :func:`build_topic_report` for its other tables.
+    """
     return build_topic_report(spark, data_dir, topic).shares
 
 
@@ -96,12 +131,8 @@ def export_posts_csv(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TO
     capped = capped_topic_posts(spark, data_dir, topic, cap=cap)
     rows = capped.select(F.col("author").alias("username"),
                          post_ops.resolved_text_no_newlines().alias("tweet"))
-    if out_path is None:
-        path = f"{run_dir(spark, 'export')}/posts_csv"
-        csv_io.export_posts(rows, path)
-        # A refreshed collection replaces the file this run has just written.
-        return csv_io.export_posts(rows, path, replace=True)
-    return csv_io.export_posts(rows, out_path, replace=replace)
+    path = out_path or f"{run_dir(spark, 'export')}/posts_csv"
+    return csv_io.export_posts(rows, path, replace=replace)
 
 
 def approx_class_shares(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,

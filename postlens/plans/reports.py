@@ -143,34 +143,35 @@ def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.filter(F.col("valid")).withColumnRenamed("lang_used", "lang")
 
 
-def _capped_posts(spark: SparkSession, data_dir: str, reqs: DataFrame) -> DataFrame:
+def _capped_posts(spark: SparkSession, data_dir: str, reqs: DataFrame,
+                  with_kept_terms: bool = False) -> DataFrame:
     """Per distinct (lang, topic, cap): its capped posts labelled by the lexicon.
 
     Returns ``lang, topic_key, cap, terms`` plus the labelled columns.  The
     language filter of the labelling job is replaced by the request's own.
+    ``with_kept_terms`` adds ``kept``, each post's tokens without stop and noise
+    terms, worked out once per post however many requests select it.
     """
     combos = reqs.select("lang", "topic_key", "terms", "cap").dropDuplicates(
         ["lang", "topic_key", "cap"])
     topics = combos.select("lang", "topic_key", "terms").dropDuplicates(["lang", "topic_key"])
-    # Only posts with some version matching some requested topic can qualify;
-    # on large feeds only their versions are deduplicated.
+    # Only posts with some version matching some requested topic can qualify,
+    # so only their versions are deduplicated.
     raw = tables.read_posts(spark, data_dir)
-    if post_ops.is_large(raw):
-        candidates = req_ops.match_topics(post_ops.with_resolved(raw), topics)
-        versions = post_ops.current_posts_of(raw, candidates)
-    else:
-        versions = post_ops.current_posts(raw)
+    candidates = req_ops.match_topics(post_ops.with_resolved(raw), topics)
     # The current posts feed both the matching and the labelling: computed once.
-    cur = materialize(labelling.prepare_text(versions).select(
-        "post_id", "created_at", "lang", "author", "raw_text", "text", "complete"), "current")
-    matched = req_ops.match_topics(cur, topics, carry=("created_at",))
+    cur = materialize(post_ops.current_posts_of(raw, candidates), "current")
+    matched = req_ops.match_topics(post_ops.with_resolved(cur), topics, carry=("created_at",))
     selected = materialize(req_ops.cap_matches(matched, combos.select("lang", "topic_key", "cap")),
                            "selected")
     lexicon = tables.read_lexicon(spark, data_dir)
     # A post selected by several requests is labelled once: the semi-join keeps
-    # the current posts (already partitioned by post_id) that any request needs.
+    # the current posts that any request needs.
     needed = cur.join(selected.select("post_id"), "post_id", "left_semi")
-    labels = labelling.label_prepared(needed, lexicon)
+    labels = labelling.label_posts(needed, lexicon, lang=None)
+    if with_kept_terms:
+        labels = stop_removed_terms(spark, data_dir, labels, None) \
+            .withColumn("kept", remove_noise(F.col("terms"))).drop("terms")
     scored = selected.join(labels, "post_id")
     return scored.join(topics, ["lang", "topic_key"])
 
@@ -234,13 +235,8 @@ def _zero_fill_nullsafe(counts: DataFrame, combos: DataFrame) -> DataFrame:
 def request_top_terms(spark: SparkSession, data_dir: str, k: int = term_ops.TOP_TERMS) -> DataFrame:
     """Top ``k`` folded terms of each valid request's capped posts."""
     reqs = _valid_requests(spark, data_dir)
-    posts = _capped_posts(spark, data_dir, reqs)
-    stops = term_ops.stop_list(tables.read_stop_terms(spark, data_dir))
-    if stops is None:
-        raise ValueError("stop list too large to inline")
-    tokens = tokenize(F.col("clean_text"))
-    without_stops = F.filter(tokens, lambda t: ~t.isin(*stops)) if stops else tokens
-    kept = remove_noise(remove_terms(without_stops, F.col("terms")))
+    posts = _capped_posts(spark, data_dir, reqs, with_kept_terms=True)
+    kept = remove_terms(F.col("kept"), F.col("terms"))
     with_terms = posts.withColumn("_cap_key", F.coalesce(F.col("cap"), F.lit(-1))) \
         .select("lang", "topic_key", "cap", "_cap_key", kept.alias("terms"))
     gkeys = ("lang", "topic_key", "_cap_key")

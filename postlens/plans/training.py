@@ -3,8 +3,8 @@
 The training corpus is split by a hash of the text, so the split is
 repeatable and every copy of a text lands on one side.  Models are fitted on
 the training side only, saved as complete pipelines and then used to score
-labelled posts.  Fitted models are kept for the session per (data folder,
-seed), so jobs that share them do not fit them again.
+labelled posts.  Every job fits anew on the corpus as it is; pass ``trained``
+(the result of :func:`train_models`) to share one fit between jobs.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ from postlens.sources.workspace import run_dir
 
 DEFAULT_SEED = 42
 
-# Largest number of distinct categories accepted in a training corpus; the
-# category list is small by nature and is used as a literal grid.
-MAX_CATEGORIES = 1_000
-
 
 def usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.usable_documents(tables.read_training_posts(spark, data_dir))
@@ -41,10 +37,8 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_list(spark: SparkSession, data_dir: str) -> list[str]:
-    rows = index_labels(spark, data_dir).orderBy("label").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError("too many distinct categories in the training corpus")
-    return [r.category for r in rows]
+    """The corpus's categories by label; a classifier keeps the same list."""
+    return [r.category for r in index_labels(spark, data_dir).orderBy("label").collect()]
 
 
 def split_train_test(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -125,62 +119,50 @@ class Trained:
     model_dir: str
 
 
-_FITTED: dict[tuple, Trained] = {}
-
-
-def _memo_key(spark: SparkSession, data_dir: str, seed: int | None) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed)
-
-
 def train_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Trained:
     """Fit both classifiers on the training side of the split and save them."""
-    key = _memo_key(spark, data_dir, seed)
-    if key in _FITTED:
-        return _FITTED[key]
-    split = _split(spark, data_dir, seed)
     out = run_dir(spark, "models")
-    split.write.parquet(f"{out}/split")
+    _split(spark, data_dir, seed).write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     fitted = model_ops.fit_models(train)
     for name, model in fitted.models.items():
         model_ops.save_model(model, f"{out}/{name}")
-    trained = Trained(fitted.models, fitted.labels, train.count(), test.count(), test, out)
-    _FITTED[key] = trained
-    return trained
+    return Trained(fitted.models, fitted.labels, train.count(), test.count(), test, out)
 
 
 def train_all_documents(spark: SparkSession, data_dir: str) -> Trained:
     """Naive Bayes and its features fitted on every usable document."""
-    key = _memo_key(spark, data_dir, None)
-    if key in _FITTED:
-        return _FITTED[key]
     docs = usable(spark, data_dir)
     out = run_dir(spark, "models-all")
     fitted = model_ops.fit_models(docs, which=(model_ops.NAIVE_BAYES,))
     model_ops.save_model(fitted.models[model_ops.NAIVE_BAYES], f"{out}/{model_ops.NAIVE_BAYES}")
-    trained = Trained(fitted.models, fitted.labels, docs.count(), 0, docs.limit(0), out)
-    _FITTED[key] = trained
-    return trained
+    return Trained(fitted.models, fitted.labels, docs.count(), 0, docs.limit(0), out)
+
+
+def heldout_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                        trained: Trained | None = None) -> DataFrame:
+    """Every held-out document with each classifier's probabilities and prediction."""
+    trained = trained or train_models(spark, data_dir, seed)
+    found = model_ops.predict_models(trained.models, trained.test,
+                                     keep=("doc_id", "clean_text", "category"))
+    return model_ops.by_model(found).select("model", "doc_id", "clean_text", "category",
+                                            "predicted", "probability", "labels")
 
 
 def _test_cells(spark: SparkSession, data_dir: str, trained: Trained) -> DataFrame:
     classes = category_list(spark, data_dir)
-    parts = []
-    for name, model in trained.models.items():
-        pred = model_ops.predict(model, trained.test, keep=("doc_id", "category"))
-        parts.append(pred.withColumn("model", F.lit(name)))
-    preds = parts[0].unionByName(parts[1])
-    return metrics.confusion(preds, "category", "predicted", keys=("model",),
+    return metrics.confusion(heldout_predictions(spark, data_dir, trained=trained),
+                             "category", "predicted", keys=("model",),
                              actual_classes=classes, predicted_classes=classes,
                              key_values=[(m,) for m in trained.models])
 
 
-def train_sentiment_models(spark: SparkSession, data_dir: str,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
+def train_sentiment_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                           trained: Trained | None = None) -> DataFrame:
     """Fit, save and score both classifiers on a 90/10 split of the corpus."""
-    trained = train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed)
     cells = _test_cells(spark, data_dir, trained)
     path = f"{run_dir(spark, 'heldout')}/test_confusion"
     cells.write.parquet(path)
@@ -191,14 +173,16 @@ def train_sentiment_models(spark: SparkSession, data_dir: str,
         F.lit(trained.n_test).cast("bigint").alias("n_test"), "accuracy", "weighted_f1")
 
 
-def heldout_confusion(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def heldout_confusion(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                      trained: Trained | None = None) -> DataFrame:
     """Test-side confusion counts of each classifier against the stored labels."""
-    return _test_cells(spark, data_dir, train_models(spark, data_dir, seed))
+    return _test_cells(spark, data_dir, trained or train_models(spark, data_dir, seed))
 
 
-def train_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                   trained: Trained | None = None) -> DataFrame:
     """Training objective of the logistic regression per iteration."""
-    trained = train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed)
     history = trained.models[model_ops.LOGISTIC].stages[-1].summary.objectiveHistory
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)],
                                  "iteration int, loss double")
@@ -221,9 +205,10 @@ def _with_class_probabilities(pred: DataFrame, labels: list[str]) -> DataFrame:
     return pred.select("*", *cols)
 
 
-def predict_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                     trained: Trained | None = None) -> DataFrame:
     """Class probabilities and predicted class of the logistic model per labelled post."""
-    trained = train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed)
     model = trained.models[model_ops.LOGISTIC]
     pred = model_ops.predict(model, labelled_table(spark, data_dir))
     return _with_class_probabilities(pred, model_ops.model_labels(model)) \
@@ -237,18 +222,10 @@ def predict_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("post_id", "predicted", F.array_max("probability").alias("probability"))
 
 
-def _both_predictions(spark: SparkSession, data_dir: str, seed: int,
-                      posts: DataFrame | None = None) -> DataFrame:
-    trained = train_models(spark, data_dir, seed)
-    rows = posts if posts is not None else labelled_table(spark, data_dir)
-    parts = [model_ops.predict(m, rows, keep=("post_id", "clean_text", "category"))
-             .withColumn("model", F.lit(name)) for name, m in trained.models.items()]
-    return parts[0].unionByName(parts[1])
-
-
-def save_and_reload_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def save_and_reload_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                          trained: Trained | None = None) -> DataFrame:
     """Save both fitted classifiers (twice, overwriting), reload and compare predictions."""
-    trained = train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed)
     rows = labelled_table(spark, data_dir)
     out = run_dir(spark, "saved-models")
     results = []
@@ -271,9 +248,9 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 
 def export_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", trained: Trained | None = None) -> DataFrame:
     """Write each model's predictions (vectors as arrays) and read them back."""
-    trained = train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed)
     rows = labelled_table(spark, data_dir)
     out = run_dir(spark, "predictions")
     parts = []
@@ -298,21 +275,25 @@ def export_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return parts[0].unionByName(parts[1])
 
 
-def model_agreement(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def model_agreement(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                    trained: Trained | None = None) -> DataFrame:
     """Cross-tabulation of logistic and naive Bayes predictions on labelled posts."""
-    preds = _both_predictions(spark, data_dir, seed)
-    lr = preds.filter(F.col("model") == model_ops.LOGISTIC) \
-        .select("post_id", F.col("predicted").alias("lr_predicted"))
-    nb = preds.filter(F.col("model") == model_ops.NAIVE_BAYES) \
-        .select("post_id", F.col("predicted").alias("nb_predicted"))
-    cells = metrics.confusion(lr.join(nb, "post_id"), "lr_predicted", "nb_predicted")
+    trained = trained or train_models(spark, data_dir, seed)
+    order = (model_ops.LOGISTIC, model_ops.NAIVE_BAYES)
+    found = model_ops.predict_models({m: trained.models[m] for m in order},
+                                     labelled_table(spark, data_dir))
+    cells = metrics.confusion(
+        found.select(F.col("predictions")[0]["predicted"].alias("lr_predicted"),
+                     F.col("predictions")[1]["predicted"].alias("nb_predicted")),
+        "lr_predicted", "nb_predicted")
     return cells.select(F.col("actual").alias("lr_predicted"),
                         F.col("predicted").alias("nb_predicted"), "n")
 
 
-def audit_disagreements(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def audit_disagreements(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                        trained: Trained | None = None) -> DataFrame:
     """Labelled posts whose logistic prediction differs from the lexicon label."""
-    trained = train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed)
     model = trained.models[model_ops.LOGISTIC]
     pred = model_ops.predict(model, labelled_table(spark, data_dir),
                              keep=("post_id", "clean_text", "category"))
@@ -321,29 +302,26 @@ def audit_disagreements(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
                     F.array_max("probability").alias("confidence")))
 
 
-def _audit_cells(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, str]:
-    trained = train_models(spark, data_dir, seed)
-    rows = labelled_table(spark, data_dir)
+def _audit_cells(spark: SparkSession, data_dir: str, trained: Trained) -> tuple[DataFrame, str]:
     out = run_dir(spark, "audit")
-    parts = []
-    for name in model_ops.MODEL_NAMES:
-        model = model_ops.load_model(f"{trained.model_dir}/{name}")
-        pred = model_ops.predict(model, rows, keep=("post_id", "category"))
-        pred.write.parquet(f"{out}/predictions_{name}")
-        parts.append(spark.read.parquet(f"{out}/predictions_{name}")
-                     .withColumn("model", F.lit(name)))
-    preds = parts[0].unionByName(parts[1])
-    cells = metrics.confusion(preds, "category", "predicted", keys=("model",),
-                              key_values=[(m,) for m in model_ops.MODEL_NAMES])
+    models = {name: model_ops.load_model(f"{trained.model_dir}/{name}")
+              for name in model_ops.MODEL_NAMES}
+    found = model_ops.predict_models(models, labelled_table(spark, data_dir),
+                                     keep=("post_id", "category"))
+    model_ops.by_model(found).write.partitionBy("model").parquet(f"{out}/predictions")
+    cells = metrics.confusion(spark.read.parquet(f"{out}/predictions"), "category", "predicted",
+                              keys=("model",), key_values=[(m,) for m in model_ops.MODEL_NAMES])
     return cells, out
 
 
-def score_and_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def score_and_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                    trained: Trained | None = None) -> DataFrame:
     """Confusion counts of both saved models against the lexicon labels.
 
     Also writes each model's predictions and per-class false-positive rates.
     """
-    cells, out = _audit_cells(spark, data_dir, seed)
+    cells, out = _audit_cells(spark, data_dir,
+                            trained or train_models(spark, data_dir, seed))
     cells.write.parquet(f"{out}/confusion")
     cells = spark.read.parquet(f"{out}/confusion")
     metrics.false_positive_rates(cells, keys=("model",)) \
@@ -351,10 +329,11 @@ def score_and_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return cells
 
 
-def model_false_positive_rates(spark: SparkSession, data_dir: str,
-                               seed: int = DEFAULT_SEED) -> DataFrame:
+def model_false_positive_rates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                               trained: Trained | None = None) -> DataFrame:
     """Per model and class: false positives, true negatives and their rate."""
-    cells, _ = _audit_cells(spark, data_dir, seed)
+    cells, _ = _audit_cells(spark, data_dir,
+                            trained or train_models(spark, data_dir, seed))
     return metrics.false_positive_rates(cells, keys=("model",)) \
         .select("model", "category", "fp", "tn", "fpr")
 

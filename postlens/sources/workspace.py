@@ -1,12 +1,13 @@
 """The shared folder jobs write intermediate tables, models and checkpoints to.
 
 On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
-executor can reach.  Only where that setting is missing (a local session, a
-test) does a fresh local folder get created and registered.
+executor can reach.  Only a local session, whose tasks all share one disk, may
+leave it unset; a fresh local folder is then created and registered.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="postlens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

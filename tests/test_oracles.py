@@ -69,19 +69,3 @@ def test_job_matches_sql(spark, name, scale):
     df = JOBS[name](spark, folder)
     assert df.columns == expected_cols
     assert sorted_rows(df.collect()) == expected
-
-
-LARGE_FEED_JOBS = ["search_posts", "latest_posts", "topic_lexicon_shares", "term_counts",
-                   "request_shares", "request_top_terms"]
-
-
-@pytest.mark.parametrize("name", LARGE_FEED_JOBS)
-def test_large_feed_path_matches_sql(spark, name, monkeypatch):
-    """The candidate pre-filter used on large feeds gives the same rows."""
-    from postlens.operators import posts as post_ops
-
-    monkeypatch.setattr(post_ops, "MIN_ROWS_FOR_PREFILTER", 0)
-    folder = sf_dir("odd")
-    result = duck(folder).execute(ORACLES[name])
-    expected = sorted_rows(result.fetchall())
-    assert sorted_rows(JOBS[name](spark, folder).collect()) == expected

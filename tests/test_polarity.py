@@ -65,10 +65,11 @@ def test_validate_lexicon_rules(spark):
         ("Good", 0.5, 1.0, False), ("dup", 0.1, 1.0, False), ("dup", 0.2, 1.0, False),
         ("nanpol", float("nan"), 1.0, False), ("big", 1.5, 1.0, False),
         ("zero", 0.1, 0.0, True), ("noflag", 0.1, 1.0, None), (None, 0.1, 1.0, False),
-        ("fine", -1.0, 1.0, False),
+        ("feed\n", 0.1, 1.0, False), ("fine", -1.0, 1.0, False),
     ], SCHEMA)
     got = sorted((r.word or "", r.reason) for r in L.validate_lexicon(bad).collect())
-    assert got == sorted([("Good", "bad_word"), ("dup", "duplicate"), ("dup", "duplicate"),
+    assert got == sorted([("Good", "bad_word"), ("feed\n", "bad_word"),
+                          ("dup", "duplicate"), ("dup", "duplicate"),
                           ("nanpol", "bad_polarity"), ("big", "bad_polarity"),
                           ("zero", "bad_intensity"), ("noflag", "bad_flag"), ("", "bad_word")])
     docs = spark.createDataFrame([(1, ["good"])], "id long, tok array<string>")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postlens.operators import posts as P
@@ -37,16 +36,17 @@ def test_current_versions_and_search(spark):
     assert found == {3: "first #Spark full"}
 
 
-def test_global_rank_matches_a_single_ordering(spark):
+def test_ranking_without_a_cap(spark):
     days = [dt.timedelta(days=d) for d in (0, 1, 3)]
     rows = [(i, t(i % 7) + days[i % 3]) for i in range(300)]
+    # one busy second, its posts apart by fractions of it and in no id order
+    rows += [(1000 + i, t(30) + dt.timedelta(microseconds=i * 37 % 900)) for i in range(900)]
     df = spark.createDataFrame(rows, "post_id long, created_at timestamp").repartition(5)
-    got = {r.post_id: r.rank for r in P.global_rank(df).collect()}
-    w = Window.orderBy(F.col("created_at").desc(), F.col("post_id").desc())
-    expected = {r.post_id: r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
-    assert got == expected
+    got = {r.post_id: r.rank for r in P.latest_posts(df, None).collect()}
+    order = sorted(rows, key=lambda r: (r[1], r[0]), reverse=True)
+    assert got == {post_id: k + 1 for k, (post_id, _) in enumerate(order)}
     capped = P.latest_posts(df, 10).orderBy("rank").collect()
-    assert [r.post_id for r in capped] == sorted(expected, key=expected.get)[:10]
+    assert [r.post_id for r in capped] == [post_id for post_id, _ in order[:10]]
 
 
 def test_prefiltered_versions_equal_full_dedupe(spark, monkeypatch):
@@ -54,8 +54,7 @@ def test_prefiltered_versions_equal_full_dedupe(spark, monkeypatch):
     condition = (F.col("lang") == "en") & P.matches_topic(
         F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text")), ["spark"])
     full = P.current_posts(posts).filter(condition)
-    for threshold, broadcast_limit in ((0, 2_000_000), (0, 0), (10**9, 0)):
-        monkeypatch.setattr(P, "MIN_ROWS_FOR_PREFILTER", threshold)
+    for broadcast_limit in (2_000_000, 0):
         monkeypatch.setattr(P, "MAX_BROADCAST_IDS", broadcast_limit)
         got = P.current_posts_where(posts, condition).filter(condition)
         assert sorted(map(tuple, got.collect()), key=repr) == \

@@ -97,3 +97,25 @@ def test_promoted_pairs_take_their_counts(spark):
                                   "scope string, term string, n long")
     got = {r.term: r.n for r in T.promote_pairs(counts, pairs, keys=("scope",)).collect()}
     assert got == {"a": 2, "b": 1, "d": 1, "a b": 3, "c d": 1}
+
+
+def test_pairs_of_folded_plurals_take_from_the_singular(spark):
+    counts = spark.createDataFrame([("all", "job", 3), ("all", "jobs", 4), ("all", "machine", 6),
+                                    ("all", "news", 2)], "scope string, term string, n long")
+    pairs = spark.createDataFrame([("all", "machine jobs", 4), ("all", "news job", 1)],
+                                  "scope string, term string, n long")
+    folded = T.fold_plurals(counts, keys=("scope",))
+    got = {r.term: r.n for r in T.promote_pairs(folded, pairs, keys=("scope",)).collect()}
+    assert got == {"job": 2, "machine": 2, "news": 1, "machine jobs": 4, "news job": 1}
+
+
+def test_collocations_never_pair_everything(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        found = T.collocations(rows_of(spark, [["a", "b"], ["a", "b", "c"]]), threshold=-1e9)
+        assert "Cartesian" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 2
+    finally:
+        spark.conf.set(key, before)
