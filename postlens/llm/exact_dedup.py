@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.joins import without
 from postlens.sources.workspace import materialize
 
 # A chunk runs to the first sentence or line end after 512 characters, and to 8,192
@@ -73,11 +74,16 @@ def exact_groups(docs: DataFrame, identify: Identifier = chunk_identifier) -> Da
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text a row with a larger ``doc_id`` repeats."""
-    dropped = materialize(
-        exact_groups(docs).filter("not kept").select("doc_id", "text_sha256"), "exact-copies")
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"])
-                     & (digest == dropped["text_sha256"]), "left_anti")
+    # The digest's first 64 bits tell rows apart that repeat a doc_id with another text.
+    def short(digest: Column) -> Column:
+        return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+
+    dropped = materialize(exact_groups(docs).filter("not kept")
+                          .select("doc_id", short(F.col("text_sha256")).alias("digest")),
+                          "exact-copies")
+    digest = short(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+    return without(docs, dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"])
+                   & (digest == dropped["digest"]))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
