@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
+from postlens.llm.joins import without
 from postlens.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -123,7 +124,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                              ["a", "b"])
 
-    met = (prints.select("bits").distinct()
+    # Each row grows 33-fold here, so the distinct ones are spread over all partitions.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (prints.select("bits").distinct().repartition(parts, "bits")
            .select("bits", F.explode(anchors(F.col("bits"))).alias("anchor"))
            .groupBy("anchor").agg(F.collect_list("bits").alias("group"))
            .filter(F.size("group") > 1).select("group"))
@@ -151,7 +154,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the least ``doc_id``."""
     dropped = materialize(near_groups(docs).filter("doc_id <> component_id").select("doc_id"),
                           "near-copies")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without(docs, dropped, docs["doc_id"] == dropped["doc_id"])
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
