@@ -1,0 +1,65 @@
+"""A keyed table written as one set of changes per micro-batch."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+COMPACT_EVERY = 10
+
+
+class ChangeLog:
+    """The table ``post_id, <values>`` under ``root``, changed batch by batch.
+
+    A batch is written to a folder named by its id and replaces only that, so a
+    replayed batch leaves the same files.  It reads nothing but older batches.
+    Every ``COMPACT_EVERY`` batches the whole table is written too, so readers
+    combine the newest such snapshot with the changes after it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, values: str):
+        self.spark, self.root = spark, root
+        self.schema = f"post_id long, {values}"
+
+    def write(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Set the rows of the ``touched`` posts to ``rows``; those without one are removed."""
+        live = rows.withColumn("live", F.lit(True))
+        touched.select("post_id").join(live, "post_id", "left") \
+            .write.mode("overwrite").parquet(f"{self.root}/changes/batch_id={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self.table(batch_id + 1).write.mode("overwrite") \
+                .parquet(f"{self.root}/snapshots/batch_id={batch_id}")
+            # Only a snapshot listed here is complete.
+            self.spark.createDataFrame([(batch_id,)], "upto long").write.mode("overwrite") \
+                .parquet(f"{self.root}/complete/batch_id={batch_id}")
+
+    def changes(self) -> DataFrame:
+        """All changes: the values, ``live`` (null where a row was removed), ``batch_id``."""
+        return self.spark.read.schema(f"{self.schema}, live boolean, batch_id long") \
+            .parquet(f"{self.root}/changes")
+
+    def _snapshot(self, before: int | None) -> int | None:
+        try:
+            complete = self.spark.read.parquet(f"{self.root}/complete")
+        except AnalysisException:  # none written yet
+            return None
+        if before is not None:
+            complete = complete.filter(F.col("upto") < before)
+        return complete.agg(F.max("upto")).first()[0]
+
+    def table(self, before: int | None = None) -> DataFrame:
+        """The table as the batches before ``before`` left it, or as it is now."""
+        if before == 0:
+            return self.spark.createDataFrame([], self.schema)
+        rows, upto = self.changes(), self._snapshot(before)
+        if before is not None:
+            rows = rows.filter(F.col("batch_id") < before)
+        if upto is not None:
+            snapshot = self.spark.read.schema(self.schema) \
+                .parquet(f"{self.root}/snapshots/batch_id={upto}") \
+                .withColumns({"live": F.lit(True), "batch_id": F.lit(upto).cast("long")})
+            rows = rows.filter(F.col("batch_id") > upto).unionByName(snapshot)
+        newest = Window.partitionBy("post_id").orderBy(F.col("batch_id").desc())
+        return (rows.withColumn("_rn", F.row_number().over(newest))
+                .filter((F.col("_rn") == 1) & F.col("live")).drop("_rn", "live", "batch_id"))
