@@ -27,25 +27,6 @@ def prepare_text(current: DataFrame) -> DataFrame:
             .withColumn("complete", F.coalesce(complete, F.lit(False))))
 
 
-def annotate(prepared: DataFrame, lexicon: DataFrame, negators: Sequence[str] = NEGATORS,
-             validate: bool = True) -> DataFrame:
-    """Add ``clean_text``, ``polarity``, ``category`` and ``labelled`` to every row.
-
-    Rows that the labelling job would drop keep their place with
-    ``labelled = false`` and null label columns, so a stream can tell that a
-    post's newest version lost its label.  The lexicon must be small enough
-    to inline (no join), which keeps this a per-row projection.
-    """
-    clean = F.when(F.col("complete"), clean_text(F.col("text")))
-    usable = F.coalesce(clean != "", F.lit(False))
-    rows = (prepared.withColumn("labelled", usable)
-            .withColumn("clean_text", F.when(usable, clean))
-            .withColumn("_tokens", tokenize(F.col("clean_text"))))
-    scored = score_tokens(rows, "_tokens", "post_id", lexicon, negators, validate,
-                          allow_join=False)
-    return scored.drop("_tokens")
-
-
 def label_prepared(prepared: DataFrame, lexicon: DataFrame,
                    negators: Sequence[str] = NEGATORS,
                    carry: Sequence[str] = (), validate: bool = True) -> DataFrame:

@@ -90,8 +90,7 @@ def lexicon_map(lexicon: DataFrame, validate: bool = False) -> tuple[Column, lis
 
 
 def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
-                   out: str = "_entries", allow_join: bool = True,
-                   validate: bool = False) -> DataFrame:
+                   out: str = "_entries", validate: bool = False) -> DataFrame:
     """Add ``out``: each token's lexicon entry or null, aligned with ``tokens``.
 
     Small lexicons are inlined as a literal map (no join, no shuffle).  Large
@@ -106,8 +105,6 @@ def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
             return df.withColumn(out, F.transform(F.col(tokens), lambda t: F.try_element_at(lex_map, t)))
         return df.withColumn(out, F.transform(
             F.col(tokens), lambda t: F.when(t.isin(*words), F.try_element_at(lex_map, t))))
-    if not allow_join:
-        raise ValueError(f"lexicon has more than {MAX_INLINE_WORDS} words")
     lex = lexicon.select(
         F.col("word").alias("_w"),
         F.struct("polarity", "intensity", "is_modifier").alias("_entry"))
@@ -122,10 +119,9 @@ def attach_entries(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
 
 
 def score_tokens(df: DataFrame, tokens: str, key: str, lexicon: DataFrame,
-                 negators: Sequence[str] = NEGATORS, validate: bool = True,
-                 allow_join: bool = True) -> DataFrame:
+                 negators: Sequence[str] = NEGATORS, validate: bool = True) -> DataFrame:
     """Add ``polarity`` and ``category`` computed from the ``tokens`` column."""
-    entries = attach_entries(df, tokens, key, lexicon, allow_join=allow_join, validate=validate)
+    entries = attach_entries(df, tokens, key, lexicon, validate=validate)
     scored = add_hit_values(entries, tokens, "_entries", negators)
     p = mean_polarity(F.col(tokens), F.col("_hit_values"))
     return (scored.withColumn("polarity", p)
