@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,62 +20,17 @@ def keep_sample(key: Column, fraction: float, seed: int) -> Column:
     return u < F.lit(float(fraction))
 
 
-SUMMARY_SCHEMA = "term string, n long, n_total long, n_kept long"
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` terms.
-
-    Each Arrow batch is counted exactly (vectorized) and merged into the
-    summary; when more than ``counters`` terms are held, the (counters+1)-th
-    largest count is subtracted from all and non-positive ones are dropped.
-    A term's count is then short by at most (N - kept mass) / (counters + 1).
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            lists = [np.asarray(t, dtype=object) for t in batch["terms"] if t is not None and len(t)]
-            if not lists:
-                continue
-            flat = np.concatenate(lists)
-            total += len(flat)
-            summary = summary.add(pd.Series(flat).value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = np.partition(summary.to_numpy(), len(summary) - counters - 1)[
-                    len(summary) - counters - 1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        rows = pd.DataFrame({"term": summary.index.astype(str), "n": summary.to_numpy(),
-                             "n_total": 0, "n_kept": 0})
-        footer = pd.DataFrame({"term": [None], "n": [0], "n_total": [total],
-                               "n_kept": [int(summary.sum())]})
-        yield pd.concat([rows, footer], ignore_index=True)
-
-    return summarize
-
-
 def frequent_terms(df: DataFrame, k: int = 100, epsilon: float = 0.001,
                    terms: str = "terms") -> DataFrame:
     """Up to ``k`` frequent terms with ``n_est`` in [true, true + epsilon * N].
 
-    Each task keeps at most ceil(1/epsilon) - 1 counters, whatever its input
-    size; the summaries are summed per term and every estimate is raised by
-    the summed per-task error bound, so no term is undercounted.
+    Spark's frequent-items sketch keeps a fixed number of counters per task.  It
+    overestimates by at most 3.5 / counters of all occurrences, which sets their
+    number; no term is undercounted.
     """
-    counters = max(1, math.ceil(1.0 / epsilon) - 1)
-    summaries = df.select(F.col(terms).alias("terms")) \
-        .mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    summaries = summaries.persist()
-    try:
-        slack_row = summaries.filter(F.col("term").isNull()).agg(
-            F.sum((F.col("n_total") - F.col("n_kept")) / F.lit(float(counters + 1)))).collect()[0][0]
-        slack = int(math.floor(slack_row or 0.0))
-        merged = (summaries.filter(F.col("term").isNotNull())
-                  .groupBy("term").agg(F.sum("n").alias("_est"))
-                  .select("term", (F.col("_est") + F.lit(slack)).cast("bigint").alias("n_est")))
-        top = merged.orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k).collect()
-    finally:
-        summaries.unpersist()
-    return df.sparkSession.createDataFrame([(r.term, r.n_est) for r in top],
-                                           "term string, n_est bigint")
+    counters = max(k, math.ceil(3.5 / epsilon))
+    found = df.select(F.explode(terms).alias("term")).agg(
+        F.expr(f"approx_top_k(term, {int(k)}, {counters})").alias("top"))
+    return (found.select(F.inline("top"))
+            .select(F.col("item").alias("term"), F.col("count").cast("bigint").alias("n_est"))
+            .orderBy(F.col("n_est").desc(), "term"))

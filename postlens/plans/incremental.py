@@ -1,35 +1,43 @@
 """Keeping the labelled table current as posts keep arriving, by merging.
 
-A merge takes the stored labelled table and a set of newly arrived raw rows.
-Rows arriving later always carry a later ``ingested_at`` than anything stored,
-so each arriving post's newest version replaces the stored row, or removes it
-when that version no longer passes the labelling rules.  The merged table is
-written to a new folder; the stored table is never rewritten in place, so a
-failed merge leaves it intact and a repeated merge gives the same table.
+The stored table holds one row per post with the arrival time of the version it
+shows; the label columns are null where that version fails the labelling rules.
+A merge takes a set of raw rows and keeps, per post, whichever version arrived
+last.  Merging the same rows again changes nothing, and merging an older set after
+a newer one cannot bring old versions back.  The merged table is written to a new
+folder; the stored table is never rewritten in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators import labelling, posts as post_ops
 from postlens.sources import tables
-from postlens.sources.workspace import materialize, run_dir
+from postlens.sources.workspace import materialize
+
+
+def labelled_versions(posts: DataFrame, lexicon: DataFrame, lang: str = "en") -> DataFrame:
+    """``post_id``, ``ingested_at`` and the label columns of each post's latest version."""
+    newest = post_ops.current_posts(posts)
+    labels = labelling.label_posts(newest, lexicon, lang)
+    return newest.select("post_id", "ingested_at").join(labels, "post_id", "left")
 
 
 def merge_labelled(stored: DataFrame, arrivals: DataFrame, lexicon: DataFrame,
                    lang: str = "en") -> DataFrame:
-    """The labelled table after merging raw ``arrivals`` into ``stored`` by post_id.
+    """``stored`` (see :func:`labelled_versions`) after merging raw ``arrivals`` by post_id."""
+    both = stored.withColumn("_new", F.lit(0)).unionByName(
+        labelled_versions(arrivals, lexicon, lang).withColumn("_new", F.lit(1)))
+    last = Window.partitionBy("post_id").orderBy(F.col("ingested_at").desc(), F.col("_new").desc())
+    return (both.withColumn("_rn", F.row_number().over(last)).filter("_rn = 1")
+            .drop("_rn", "_new"))
 
-    Both inputs are partitioned on ``post_id`` by the join; the stored rows of
-    posts that did not arrive pass through untouched.
-    """
-    newest = post_ops.current_posts(arrivals)
-    touched = newest.select("post_id")
-    relabelled = labelling.label_posts(newest, lexicon, lang)
-    kept = stored.join(touched, "post_id", "left_anti")
-    return kept.unionByName(relabelled.select(*labelling.LABELLED_COLUMNS))
+
+def labelled_posts(stored: DataFrame) -> DataFrame:
+    """The labelled posts of a stored table."""
+    return stored.filter(F.col("category").isNotNull()).select(*labelling.LABELLED_COLUMNS)
 
 
 def upsert_labelled_posts(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
@@ -48,8 +56,5 @@ def upsert_labelled_posts(spark: SparkSession, data_dir: str, cutoff=None) -> Da
         cutoff_col = F.lit(cutoff).cast("timestamp")
     before = posts.filter(F.col("ingested_at") < cutoff_col)
     after = posts.filter(F.col("ingested_at") >= cutoff_col)
-    stored = materialize(labelling.label_posts(post_ops.current_posts(before), lexicon),
-                         "labelled-before")
-    merged_path = f"{run_dir(spark, 'labelled-merged')}/labelled_posts"
-    merge_labelled(stored, after, lexicon).write.parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    stored = materialize(labelled_versions(before, lexicon), "labelled-before")
+    return labelled_posts(materialize(merge_labelled(stored, after, lexicon), "labelled-merged"))
