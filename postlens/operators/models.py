@@ -24,17 +24,17 @@ NAIVE_BAYES = "naive_bayes"
 MODEL_NAMES = (LOGISTIC, NAIVE_BAYES)
 
 
-def logistic_regression() -> LogisticRegression:
-    """Multinomial L2 logistic regression: 20 iterations, regParam 0.3."""
+def logistic_regression(penalty: float = 0.3) -> LogisticRegression:
+    """Multinomial logistic regression: 20 iterations, L2 ``penalty``."""
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
-                              regParam=0.3, elasticNetParam=0.0, family="multinomial",
+                              regParam=penalty, elasticNetParam=0.0, family="multinomial",
                               tol=1e-6, fitIntercept=True, standardization=True,
                               aggregationDepth=2)
 
 
-def naive_bayes() -> NaiveBayes:
-    """Multinomial naive Bayes over TF-IDF weights with add-one smoothing."""
-    return NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0,
+def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
+    """Multinomial naive Bayes over TF-IDF weights with additive ``smoothing``."""
+    return NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
                       modelType="multinomial")
 
 
@@ -51,14 +51,20 @@ class FittedModels:
 
 
 def fit_models(train: DataFrame, which: tuple[str, ...] = MODEL_NAMES) -> FittedModels:
+    """Fit both classifiers, or those named, with their usual settings."""
+    usual = {LOGISTIC: logistic_regression, NAIVE_BAYES: naive_bayes}
+    return fit_classifiers(train, {name: usual[name]() for name in which})
+
+
+def fit_classifiers(train: DataFrame,
+                    classifiers: dict[str, LogisticRegression | NaiveBayes]) -> FittedModels:
     """Fit the feature stages once, then each classifier on the same features."""
     features_model = feature_pipeline().fit(train.select("clean_text", "category"))
     featurized = features_model.transform(train.select("clean_text", "category")) \
         .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {}
-        for name in which:
-            estimator = logistic_regression() if name == LOGISTIC else naive_bayes()
+        for name, estimator in classifiers.items():
             classifier = estimator.fit(featurized)
             fitted[name] = PipelineModel(stages=[*features_model.stages, classifier])
     finally:

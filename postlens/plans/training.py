@@ -51,6 +51,11 @@ def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     return usable(spark, data_dir).withColumn("side", feat.split_side(F.col("clean_text"), seed))
 
 
+def train_side(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The usable documents on the training side of the split."""
+    return _split(spark, data_dir, seed).filter(F.col("side") == "train").drop("side")
+
+
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per usable document and hash bucket (262,144 buckets)."""
     return feat.hashed_counts(usable(spark, data_dir))

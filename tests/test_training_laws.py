@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.plans import corpus, dashboard, training
+from postlens.operators import models as model_ops
+from postlens.plans import corpus, dashboard, training, tuning
 from tests.conftest import sf_dir
 
 SF = "sf0.001"
@@ -170,3 +171,21 @@ def test_approximate_shares_are_repeatable(spark, folder):
     a = dashboard.approx_class_shares(spark, folder, fraction=0.5, seed=3).collect()
     b = dashboard.approx_class_shares(spark, folder, fraction=0.5, seed=3).collect()
     assert a == b and len(a) == 3
+
+
+def test_tuning_covers_every_setting_and_saves_the_winners(spark, folder, tmp_path):
+    rows = tuning.tune_models(spark, folder, penalties=(0.3, 1.0), smoothings=(1.0,),
+                              model_dir=str(tmp_path)).collect()
+    size = training.train_side(spark, folder).count()
+    assert len(rows) == 3 * 3
+    assert all(r.n_fit + r.n_validation == size and 0 <= r.weighted_f1 <= 1 for r in rows)
+    means = {}
+    for r in rows:
+        means.setdefault((r.model, r.setting, r.chosen), []).append(r.weighted_f1)
+    chosen = {m: (sum(f), s) for (m, s, c), f in means.items() if c}
+    assert set(chosen) == {"logistic_regression", "naive_bayes"}
+    assert all(sum(f) <= chosen[m][0] + 1e-12 for (m, _, _), f in means.items())
+    for model, (_, setting) in chosen.items():
+        stage = model_ops.load_model(str(tmp_path / model)).stages[-1]
+        name = "regParam" if model == "logistic_regression" else "smoothing"
+        assert stage.getOrDefault(name) == setting
