@@ -1,4 +1,4 @@
-"""Drop listed rows from a wide table without moving it, where the list is short."""
+"""Join a wide table with a list of keys without moving it, where the list is short."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000   # rows of a few numbers each: under 100 MB in an executor
 
 
-def without(table: DataFrame, listed: DataFrame, match: Column) -> DataFrame:
-    """``table`` without the rows that ``match`` one of ``listed``, a written table.
+def broadcast_if_short(listed: DataFrame) -> DataFrame:
+    """``listed``, a written table of a few numbers a row, marked to go to the other side's
+    rows if it has up to ``BROADCAST_ROWS``; beyond that a join shuffles both."""
+    return F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
+
 
-    A list up to ``BROADCAST_ROWS`` goes to the rows; beyond that both are shuffled.
-    """
-    if listed.count() <= BROADCAST_ROWS:
-        listed = F.broadcast(listed)
-    return table.join(listed, match, "left_anti")
+def without(table: DataFrame, listed: DataFrame, match: Column) -> DataFrame:
+    """``table`` without the rows that ``match`` one of ``listed``, a written table."""
+    return table.join(broadcast_if_short(listed), match, "left_anti")

@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.joins import broadcast_if_short
+from postlens.sources.workspace import materialize
+
 SIEVE_BITS = 29          # 2**29 bits, 64 MB
 _PARTS = 256             # the sieve is counted in so many parts
 _PART_BITS = (1 << SIEVE_BITS) // _PARTS
@@ -101,6 +104,20 @@ def _bit(anchors: np.ndarray) -> np.ndarray:
     return (anchors * _MIX >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
 
 
+def mark_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and whether a smaller ``doc_id`` has the same text (``copy``)."""
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"),
+                       docs["text"].cast("string").alias("text"))
+    copied = materialize(
+        rows.filter("doc_id is not null and text is not null")
+        .groupBy(F.md5("text").alias("digest"))
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .filter("first < last").select("digest", "first"), "copied-texts")
+    found = rows.join(broadcast_if_short(copied), F.md5(rows["text"]) == copied["digest"], "left")
+    return found.select("doc_id", "text", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+                        .alias("copy"))
+
+
 class Sieve:
     """Tells which anchors may occur in more than one document."""
 

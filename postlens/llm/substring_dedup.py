@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.repeats import build_sieve, byte_units, changes, text_check, window_anchors
+from postlens.llm.repeats import (
+    build_sieve, byte_units, changes, mark_copies, text_check, window_anchors,
+)
 from postlens.llm.suffix_array import common_prefixes, suffix_array
 from postlens.sources.workspace import materialize
 
 WINDOW_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 20
 SHARD_BYTES = 1_500_000  # text sorted together; an anchor's stretches always are
 
 _STRETCH = "anchor long, doc_id long, text int, at int, bytes binary"
@@ -67,7 +69,10 @@ def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans of each document to remove: ``doc_id``, ``text`` (its checksum), ``start``, ``end``."""
+    """Spans of each document to remove: ``doc_id``, ``text`` (its checksum), ``start``, ``end``.
+
+    ``docs`` holds no whole copies (see :func:`repeats.mark_copies`).
+    """
     sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(docs, _anchors))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,24 +125,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield spans_of(shard)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (rows.mapInArrow(cut, _STRETCH).repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare, _SPAN))
+    return (docs.select("doc_id", "text").mapInArrow(cut, _STRETCH).repartition("anchor")
+            .sortWithinPartitions("anchor").mapInArrow(compare, _SPAN))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``."""
-    spans = materialize(repeated_spans(docs).groupBy("doc_id", "text")
+    marked = mark_copies(docs)
+    spans = materialize(repeated_spans(marked.filter("not copy")).groupBy("doc_id", "text")
                         .agg(F.collect_list(F.struct("start", "end")).alias("spans")),
                         "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
+            for text, spans, copy in zip(*(batch.column(k) for k in (1, 2, 3))):
                 data = (text.as_py() or "").encode("utf-8", "replace")
+                found = [(s["start"], s["end"]) for s in spans.as_py() or ()]
+                if copy.as_py() and len(data) >= WINDOW_BYTES:
+                    found = [(0, len(data))]
                 kept, done, runs = [], 0, 0
-                for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or ()):
+                for start, end in sorted(found):
                     if start > done or not runs:
                         kept.append(data[done:start])
                         runs += 1
@@ -149,10 +157,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)),
                  pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), docs["text"].cast("string").alias("text"))
-    check = F.shiftright(F.crc32(F.coalesce(rows["text"], F.lit(""))), 1).cast("int")
-    return (rows.join(spans, (rows["doc_id"] == spans["doc_id"]) & (check == spans["text"]), "left")
-            .select(rows["doc_id"], rows["text"], spans["spans"])
+    check = F.shiftright(F.crc32(F.coalesce(marked["text"], F.lit(""))), 1).cast("int")
+    return (marked.join(spans, (marked["doc_id"] == spans["doc_id"]) & (check == spans["text"]),
+                        "left")
+            .select(marked["doc_id"], marked["text"], spans["spans"], marked["copy"])
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -119,7 +119,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     words = np.ndarray((len(text) + 1,), "<u8", padded, strides=(1,))
     same = np.concatenate(([False], np.ones(max(0, len(order) - 1), bool)))
-    for at in [*range(0, length - 7, 8), length - 8]:
+    # Neighbours share their first bytes most often, so the last ones are compared first.
+    for at in [length - 8, *range(0, length - 7, 8)]:
         live = np.flatnonzero(same)
         same[live] = words[order[live] + at] == words[order[live - 1] + at]
     return same
