@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from tokenizers import Tokenizer
 
 END_ID = 1
 POOL = 4096              # pieces waiting in a task
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000  # 200 MB in a worker
 
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long")
@@ -51,55 +53,57 @@ class WordTokenizer:
     text's ids are those of its words in turn.
     """
 
-    # Words of these letters are unchanged by normalisation once in lower case, and
-    # split into letters, digits and the rest.
-    _plain = regex.compile(r"[a-zà-öø-ÿ0-9!-&(-/:-@\[-`{-~]+")
+    # Of a word in these letters, normalisation changes the case alone.
+    _last_plain = "\xff"
     _parts = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._bytes = {b: self._byte_symbol(b) for b in range(256)}
-        self._words: dict[str, bytes] = {}
-        self._known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _byte_symbol(byte: int) -> str:
-        """The character that stands for a byte in byte-level vocabularies."""
+        # The characters that stand for bytes in byte-level vocabularies.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        if byte in printable:
-            return chr(byte)
-        return chr(256 + byte - sum(p < byte for p in printable))
+        others = [b for b in range(256) if b not in printable]
+        self._symbols = {b: chr(b) for b in printable} | {
+            b: chr(256 + k) for k, b in enumerate(others)}
+        self._known: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
+        """Ids of lower-case letters, one digit, or a run of other characters."""
         ids = self._known.get(part)
         if ids is None:
-            symbols = "".join(self._bytes[b] for b in part.encode())
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(symbols)],
-                           "<u4").tobytes()
+            # Bytes as the characters of the same number, then as their symbols.
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(
+                self._symbols)
+            ids = array("I", [t.id for t in self._tokenizer.model.tokenize(symbols)]).tobytes()
             self._known[part] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
         lower = word.lower()
-        if self._plain.fullmatch(lower):
-            return b"".join(map(self._part, self._parts.findall(lower)))
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids,
-                        "<u4").tobytes()
+        if lower.isprintable() and max(lower) <= self._last_plain and "'" not in lower:
+            if lower.isalpha():
+                return self._part(lower)
+            return b"".join([self._part(p) for p in self._parts.findall(lower)])
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         # The tokenizer keeps four control characters that Python takes for white space.
         plain = not any(c in text for c in "\x1c\x1d\x1e\x1f")
         words = text.split() if plain else regex.findall(r"[\S\x1c-\x1f]+", text)
-        known = self._words
-        if len(known) + len(self._known) > _CACHED_WORDS:
+        known = self._known
+        if len(known) > _CACHED_WORDS:
             known.clear()
-            self._known.clear()
         for word in set(words).difference(known):
             known[word] = self._word(word)
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer_of_worker(path: str) -> WordTokenizer:
+    """One tokenizer, with the words it knows, for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 @dataclass
 class _Piece:
     """A run of one example's ids that waits for a place."""
@@ -187,7 +191,7 @@ def pack(examples: DataFrame, tokenizer_path: str, limits: Limits = Limits(),
             [pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer_of_worker(tokenizer_path)
         packer = _Packer(limits, TaskContext.get().partitionId() << 33)
         rows: list[tuple] = []
         for batch in batches:
