@@ -189,7 +189,8 @@ def quarantine_rules(posts: DataFrame) -> DataFrame:
         F.when(F.col("user").isNull() | F.col("user.screen_name").isNull(),
                F.struct(F.lit("no_author").alias("reason"), F.col("_copies").alias("n"))),
         F.when(text_blank, F.struct(F.lit("no_text").alias("reason"), F.col("_copies").alias("n"))),
-        F.when(F.col("lang").isNull(), F.struct(F.lit("no_lang").alias("reason"), F.col("_copies").alias("n"))),
+        F.when(F.col("lang").isNull(),
+               F.struct(F.lit("no_lang").alias("reason"), F.col("_copies").alias("n"))),
         F.when(F.col("_copies") > 1,
                F.struct(F.lit("copy").alias("reason"), (F.col("_copies") - 1).alias("n"))),
         F.when(F.col("ingested_at") < F.col("_newest"),

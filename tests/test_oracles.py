@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from postlens.operators import lexicon, terms
 from postlens.plans import corpus, reports, training
 from postlens.plans.oracle_sql import ORACLES
 from tests.conftest import sf_dir, sorted_rows
@@ -69,3 +70,13 @@ def test_job_matches_sql(spark, name, scale):
     df = JOBS[name](spark, folder)
     assert df.columns == expected_cols
     assert sorted_rows(df.collect()) == expected
+
+
+@pytest.mark.parametrize("name", ["term_counts", "request_top_terms", "score_polarity"])
+def test_long_word_lists_give_the_same_rows(spark, name, monkeypatch):
+    """Lists too long to inline are joined instead."""
+    monkeypatch.setattr(terms, "MAX_INLINE_STOP_TERMS", 10)
+    monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", 10)
+    folder = sf_dir("odd")
+    expected = sorted_rows(duck(folder).execute(ORACLES[name]).fetchall())
+    assert sorted_rows(JOBS[name](spark, folder).collect()) == expected
