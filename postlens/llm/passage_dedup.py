@@ -1,10 +1,11 @@
 """Repeated passages of words, as paths of a De Bruijn graph over the corpus.
 
 A window of 13 words is an edge of the graph.  Edges that lie in one document only are
-sifted out before anything is moved.  The others are joined with the least document
-each one starts in; in a document, edges that follow one another and were all seen
-earlier compact into one path, a long repeated span at known coordinates.  Its words
-are removed.
+sifted out before anything is moved, and neighbouring edges travel together as one
+stretch of text (see ``repeats``).  Where the stretches of an anchor meet, each edge is
+led back to the least document that holds it, its source, and its words are compared
+with those at the source's coordinates.  Edges that follow one another compact into one
+path, a long repeated span, whose words are removed.
 
 Defined results: a null or blank text has no words.  A document without ``doc_id``
 neither loses words nor makes others lose them.  Rows that repeat a ``doc_id`` never
@@ -13,7 +14,6 @@ take words from each other.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.repeats import (
-    build_sieve, byte_units, changes, mix, run_hashes, text_check, window_anchors,
+    Windows, byte_units, changes, mark_copies, mix, repeated_spans, run_hashes, window_anchors,
 )
 from postlens.sources.workspace import materialize
 
@@ -32,12 +32,15 @@ ANCHOR_WORDS = 5
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-def word_units(data: bytes) -> np.ndarray:
-    """One hash per word of ``data``, words parted by ASCII white space."""
+def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of ``data``, parted by ASCII white space."""
     space = np.concatenate(([True], _SPACE[np.frombuffer(data, np.uint8)], [True]))
-    starts = np.flatnonzero(space[:-1] & ~space[1:])
-    ends = np.flatnonzero(~space[:-1] & space[1:])
-    return _hashes_between(byte_units(data), starts, ends)
+    return np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+
+
+def word_units(data: bytes) -> np.ndarray:
+    """One hash per word of ``data``."""
+    return _hashes_between(byte_units(data), *word_bounds(data))
 
 
 def _hashes_between(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -50,81 +53,80 @@ def _hashes_between(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix(np.add.reduceat(placed, np.cumsum(lengths) - lengths))
 
 
-def _anchors(text: str) -> np.ndarray:
-    words = word_units(text.encode("utf-8", "replace"))
+def _window_anchors(data: bytes) -> np.ndarray:
+    words = word_units(data)
     if len(words) < WINDOW_WORDS:
         return np.empty(0, np.uint64)
-    anchors = window_anchors(words, WINDOW_WORDS, ANCHOR_WORDS)
-    return anchors[changes(anchors)]
-
-
-def repeated_edges(docs: DataFrame) -> DataFrame:
-    """Windows that a document with a smaller id holds too: ``doc_id``, ``text``, ``at``.
-
-    ``text`` is a checksum of the row's text and ``at`` the window's first word.
-    """
-    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(docs, _anchors))
-    names = ["edge", "check", "doc_id", "text", "at"]
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (text.as_py() or "").encode("utf-8", "replace")
-                words = word_units(data)
-                if doc_id is None or len(words) < WINDOW_WORDS:
-                    continue
-                at = np.flatnonzero(sieve.value.passes(
-                    window_anchors(words, WINDOW_WORDS, ANCHOR_WORDS)))
-                if len(at):
-                    # Two independent hashes, 96 bits, identify a window.
-                    edge = run_hashes(words, WINDOW_WORDS)[at].view(np.int64)
-                    check = run_hashes(mix(~words), WINDOW_WORDS)[at] >> np.uint64(33)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(edge), pa.array(check.astype(np.int32)),
-                         pa.array(np.full(len(at), doc_id, np.int64)),
-                         pa.array(np.full(len(at), text_check(data), np.int32)),
-                         pa.array(at.astype(np.int32))], names)
-
-    found = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(edges, "edge long, check int, doc_id long, text int, at int"), "edges")
-    first = materialize(
-        found.groupBy("edge", "check").agg(F.min("doc_id").alias("first"),
-                                           F.max("doc_id").alias("last"))
-        .filter("first < last").select("edge", "check", "first"), "repeated-edges")
-    return found.join(first, ["edge", "check"]).filter("first < doc_id").select(
-        "doc_id", "text", "at")
+    return window_anchors(words, WINDOW_WORDS, ANCHOR_WORDS)
+
+
+def _stretch_bounds(data: bytes, first: np.ndarray,
+                    end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = word_bounds(data)
+    return starts[first], ends[end - 1]
+
+
+def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int, int, int]]:
+    """Paths (stretch, first word, end) of edges that a smaller document holds too."""
+    begins = np.cumsum([0] + [len(s) + 1 for s in stretches[:-1]])
+    text = b"\n".join(stretches)
+    words = word_units(text)
+    owner = np.searchsorted(begins, word_bounds(text)[0], "right") - 1
+    first_word = np.searchsorted(owner, np.arange(len(stretches)))
+    last = WINDOW_WORDS - 1
+    edges = np.flatnonzero(owner[last:] == owner[:len(owner) - last])
+    hashes, doc = run_hashes(words, WINDOW_WORDS)[edges], docs[owner[edges]]
+    order = np.lexsort((doc, hashes))
+    heads = changes(hashes[order])
+    source = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
+    repeated = doc[order] > doc[source]
+    at, source = edges[order[repeated]], edges[source[repeated]]
+    for k in range(WINDOW_WORDS):
+        same = words[at + k] == words[source + k]
+        at, source = at[same], source[same]
+    at = np.sort(at)
+    if len(at):
+        breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(owner[at]) != 0))
+        for low, high in zip(at[np.append(0, breaks + 1)].tolist(),
+                             at[np.append(breaks, len(at) - 1)].tolist()):
+            k = int(owner[low])
+            yield k, low - int(first_word[k]), high - int(first_word[k]) + WINDOW_WORDS
+
+
+WINDOWS = Windows(WINDOW_WORDS, _window_anchors, _stretch_bounds, shared_spans)
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and the ``kept`` text."""
-    edges = materialize(repeated_edges(docs).groupBy("doc_id", "text")
-                        .agg(F.collect_list("at").alias("edges")), "document-edges")
+    marked = mark_copies(docs)
+    paths = materialize(repeated_spans(marked.filter("not copy"), WINDOWS)
+                        .groupBy("doc_id", "text")
+                        .agg(F.collect_list(F.struct("start", "end")).alias("paths")), "paths")
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, at in zip(batch.column(1), batch.column(2)):
+            for text, found, copy in zip(*(batch.column(k) for k in (1, 2, 3))):
                 words = (text.as_py() or "").encode("utf-8", "replace").split()
                 counts.append(len(words))
-                if at.is_valid:
-                    # Starts and ends of the paths, as steps in how many edges cover a word.
-                    edges = at.values.to_numpy()
-                    depth = np.zeros(len(words) + 1, np.int32)
-                    depth[edges] += 1
-                    np.subtract.at(depth, edges + WINDOW_WORDS, 1)
-                    left = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
-                    words = [words[k] for k in left.tolist()]
+                if copy.as_py():
+                    words = words if len(words) < WINDOW_WORDS else []
+                elif found.is_valid:
+                    left, done = [], 0
+                    for path in sorted((s["start"], s["end"]) for s in found.as_py()):
+                        left += words[done:path[0]]
+                        done = max(done, path[1])
+                    words = left + words[done:]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), docs["text"].cast("string").alias("text"))
-    check = F.shiftright(F.crc32(F.coalesce(rows["text"], F.lit(""))), 1).cast("int")
-    return (rows.join(edges, (rows["doc_id"] == edges["doc_id"]) & (check == edges["text"]), "left")
-            .select(rows["doc_id"], rows["text"], edges["edges"])
+    check = F.shiftright(F.crc32(F.coalesce(marked["text"], F.lit(""))), 1).cast("int")
+    return (marked.join(paths, (marked["doc_id"] == paths["doc_id"]) & (check == paths["text"]),
+                        "left")
+            .select(marked["doc_id"], marked["text"], paths["paths"], marked["copy"])
             .mapInArrow(compact, "doc_id long, n_words long, n_removed long, kept string"))
 
 

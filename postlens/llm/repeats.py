@@ -11,7 +11,8 @@ stays exact.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,13 @@ from postlens.llm.joins import broadcast_if_short
 from postlens.sources.workspace import materialize
 
 SIEVE_BITS = 29          # 2**29 bits, 64 MB
+SHARD_BYTES = 1_500_000  # text compared together; an anchor's stretches always are
 _PARTS = 256             # the sieve is counted in so many parts
 _PART_BITS = (1 << SIEVE_BITS) // _PARTS
 
+_STRETCH = "anchor long, doc_id long, text int, at int, bytes binary"
+_SPAN = "doc_id long, text int, `start` int, `end` int"
+
 _BASE = 0x9E3779B97F4A7C15                     # odd, so that it has an inverse
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -174,3 +179,89 @@ def build_sieve(docs: DataFrame, anchors_of: Callable[[str], np.ndarray]) -> Sie
         start = row.part * _PART_BITS // 8
         bits[start:start + _PART_BITS // 8] = np.frombuffer(row.bits, np.uint8)
     return Sieve(bits)
+
+
+@dataclass(frozen=True)
+class Windows:
+    """How a text is cut into windows of equal length.
+
+    ``anchors`` gives the anchor of each window of a text; ``bounds`` the bytes from
+    given first units to given last ones.  ``shared`` finds, among stretches of text
+    and their documents, the spans (stretch, first unit, end) that a smaller document
+    holds too.
+    """
+
+    length: int
+    anchors: Callable[[bytes], np.ndarray]
+    bounds: Callable[[bytes, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    shared: Callable[[np.ndarray, list[bytes]], Iterable[tuple[int, int, int]]]
+
+
+def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
+    """Spans to remove: ``doc_id``, ``text`` (its checksum), ``start`` and ``end`` in units.
+
+    ``docs`` holds no whole copies (see :func:`mark_copies`).  Neighbouring windows
+    with one anchor travel as one stretch, and all stretches of an anchor meet in one
+    task, a bounded amount of text at a time.
+    """
+    def text_anchors(text: str) -> np.ndarray:
+        anchors = windows.anchors(text.encode("utf-8", "replace"))
+        return anchors[changes(anchors)] if len(anchors) else anchors
+
+    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(docs, text_anchors))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data = (text.as_py() or "").encode("utf-8", "replace")
+                anchors = windows.anchors(data)
+                if doc_id is None or not len(anchors):
+                    continue
+                starts = changes(anchors)
+                ends = np.append(starts[1:], len(anchors)) + windows.length - 1
+                may = sieve.value.passes(anchors[starts])
+                starts, ends = starts[may], ends[may]
+                if len(starts):
+                    low, high = windows.bounds(data, starts, ends)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchors[starts].view(np.int64)),
+                         pa.array(np.full(len(starts), doc_id, np.int64)),
+                         pa.array(np.full(len(starts), text_check(data), np.int32)),
+                         pa.array(starts.astype(np.int32)),
+                         pa.array([data[i:j] for i, j in zip(low.tolist(), high.tolist())],
+                                  pa.binary())], ["anchor", "doc_id", "text", "at", "bytes"])
+
+    def spans_of(shard: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(shard)
+        docs_of = table["doc_id"].to_numpy()
+        found = np.array(list(windows.shared(docs_of, table["bytes"].to_pylist())),
+                         np.int64).reshape(-1, 3)
+        k, at = found[:, 0], table["at"].to_numpy()[found[:, 0]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(docs_of[k]), pa.array(table["text"].to_numpy()[k]),
+             pa.array((found[:, 1] + at).astype(np.int32)),
+             pa.array((found[:, 2] + at).astype(np.int32))], ["doc_id", "text", "start", "end"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard: list[pa.RecordBatch] = []
+        held, last = 0, None
+        for batch in batches:                      # sorted by anchor
+            anchors = batch.column(0).to_numpy()
+            sizes = np.cumsum(pa.compute.binary_length(batch.column(4)).to_numpy())
+            begun = 0
+            for at in changes(anchors).tolist():
+                if held + (sizes[at - 1] if at else 0) >= SHARD_BYTES and anchors[at] != last:
+                    shard.append(batch.slice(begun, at - begun))
+                    yield spans_of(shard)
+                    shard, begun = [], at
+                    held = -(int(sizes[at - 1]) if at else 0)
+                last = anchors[at]
+            shard.append(batch.slice(begun))
+            held += int(sizes[-1]) if len(sizes) else 0
+        if held:
+            yield spans_of(shard)
+
+    return (docs.select("doc_id", "text").mapInArrow(cut, _STRETCH).repartition("anchor")
+            .sortWithinPartitions("anchor").mapInArrow(compare, _SPAN))
+
+

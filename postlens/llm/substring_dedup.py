@@ -22,17 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.repeats import (
-    build_sieve, byte_units, changes, mark_copies, text_check, window_anchors,
+    Windows, byte_units, mark_copies, repeated_spans, window_anchors,
 )
 from postlens.llm.suffix_array import common_prefixes, suffix_array
 from postlens.sources.workspace import materialize
 
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 20
-SHARD_BYTES = 1_500_000  # text sorted together; an anchor's stretches always are
-
-_STRETCH = "anchor long, doc_id long, text int, at int, bytes binary"
-_SPAN = "doc_id long, text int, `start` int, `end` int"
 
 
 def _window_anchors(data: bytes) -> np.ndarray:
@@ -41,13 +37,24 @@ def _window_anchors(data: bytes) -> np.ndarray:
     return window_anchors(byte_units(data), WINDOW_BYTES, ANCHOR_BYTES)
 
 
-def _anchors(text: str) -> np.ndarray:
-    anchors = _window_anchors(text.encode("utf-8", "replace"))
-    return anchors[changes(anchors)] if len(anchors) else anchors
-
-
 def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """Spans (stretch, start, end) made of strings that a smaller document holds too."""
+    # A stretch that a smaller document repeats as a whole need not be sorted.
+    least: dict[bytes, int] = {}
+    for doc, stretch in zip(docs.tolist(), stretches):
+        if doc < least.get(stretch, doc + 1):
+            least[stretch] = doc
+    left = []
+    for k, (doc, stretch) in enumerate(zip(docs.tolist(), stretches)):
+        if least[stretch] < doc:
+            yield k, 0, len(stretch)
+        else:
+            left.append(k)
+    for k, start, end in _sorted_spans(docs[left], [stretches[k] for k in left]):
+        yield left[k], start, end
+
+
+def _sorted_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int, int, int]]:
     lengths = np.array([len(s) for s in stretches])
     begins = np.cumsum(lengths) - lengths
     text = np.frombuffer(b"".join(stretches), np.uint8)
@@ -68,71 +75,13 @@ def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int
             yield k, first - int(begins[k]), last - int(begins[k]) + WINDOW_BYTES
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans of each document to remove: ``doc_id``, ``text`` (its checksum), ``start``, ``end``.
-
-    ``docs`` holds no whole copies (see :func:`repeats.mark_copies`).
-    """
-    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(docs, _anchors))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = (text.as_py() or "").encode("utf-8", "replace")
-                anchors = _window_anchors(data)
-                if doc_id is None or not len(anchors):
-                    continue
-                starts = changes(anchors)
-                ends = np.append(starts[1:], len(anchors)) + WINDOW_BYTES - 1
-                may = sieve.value.passes(anchors[starts])
-                starts, ends = starts[may], ends[may]
-                if len(starts):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors[starts].view(np.int64)),
-                         pa.array(np.full(len(starts), doc_id, np.int64)),
-                         pa.array(np.full(len(starts), text_check(data), np.int32)),
-                         pa.array(starts.astype(np.int32)),
-                         pa.array([data[i:j] for i, j in zip(starts.tolist(), ends.tolist())],
-                                  pa.binary())], ["anchor", "doc_id", "text", "at", "bytes"])
-
-    def spans_of(shard: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(shard)
-        docs_of = table["doc_id"].to_numpy()
-        found = np.array(list(shared_spans(docs_of, table["bytes"].to_pylist())),
-                         np.int64).reshape(-1, 3)
-        k, at = found[:, 0], table["at"].to_numpy()[found[:, 0]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs_of[k]), pa.array(table["text"].to_numpy()[k]),
-             pa.array((found[:, 1] + at).astype(np.int32)),
-             pa.array((found[:, 2] + at).astype(np.int32))], ["doc_id", "text", "start", "end"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard: list[pa.RecordBatch] = []
-        held, last = 0, None
-        for batch in batches:                      # sorted by anchor
-            anchors = batch.column(0).to_numpy()
-            sizes = np.cumsum(pa.compute.binary_length(batch.column(4)).to_numpy())
-            begun = 0
-            for at in changes(anchors).tolist():
-                if held + (sizes[at - 1] if at else 0) >= SHARD_BYTES and anchors[at] != last:
-                    shard.append(batch.slice(begun, at - begun))
-                    yield spans_of(shard)
-                    shard, begun = [], at
-                    held = -(int(sizes[at - 1]) if at else 0)
-                last = anchors[at]
-            shard.append(batch.slice(begun))
-            held += int(sizes[-1]) if len(sizes) else 0
-        if held:
-            yield spans_of(shard)
-
-    return (docs.select("doc_id", "text").mapInArrow(cut, _STRETCH).repartition("anchor")
-            .sortWithinPartitions("anchor").mapInArrow(compare, _SPAN))
+WINDOWS = Windows(WINDOW_BYTES, _window_anchors, lambda data, first, end: (first, end), shared_spans)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``."""
     marked = mark_copies(docs)
-    spans = materialize(repeated_spans(marked.filter("not copy")).groupBy("doc_id", "text")
+    spans = materialize(repeated_spans(marked.filter("not copy"), WINDOWS).groupBy("doc_id", "text")
                         .agg(F.collect_list(F.struct("start", "end")).alias("spans")),
                         "repeated-spans")
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from postlens.llm.repeats import _BYTES, run_sums
+from postlens.llm.repeats import byte_units, run_sums
 
 
 def _ends_lower(text: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         is_seed[seeds] = True
         ranked = rough[is_seed[rough]]             # by the stretch up to the next seed
         until = np.append(seeds[1:], len(text) - 1) + 1
-        stretch = run_sums(_BYTES[text], seeds, until)
+        stretch = run_sums(byte_units(text), seeds, until)
         number = np.empty(len(text), np.int64)
         number[seeds] = np.arange(len(seeds))
         in_order = number[ranked]

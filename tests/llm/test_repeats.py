@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from postlens.llm import passage_dedup, substring_dedup
+from postlens.llm import passage_dedup, repeats, substring_dedup
 from postlens.llm.suffix_array import suffix_array
 from tests.llm.rows import ODD_ROWS, documents, words
 
@@ -72,7 +72,7 @@ def test_suffix_arrays_are_sorted():
 def test_small_shards_find_the_same(spark, monkeypatch):
     docs = documents(spark, rows_with_shared_passages())
     whole = {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()}
-    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 1)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1)
     stretches = {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()}
     assert stretches == whole
 
