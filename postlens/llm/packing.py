@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 END_ID = 1
 POOL = 4096              # pieces waiting in a task
-_CACHED_WORDS = 1_000_000  # 200 MB in a worker
+_CACHED_WORDS = 250_000  # 50 MB in a worker
 
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long")
