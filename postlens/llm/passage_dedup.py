@@ -66,6 +66,11 @@ def _stretch_bounds(data: bytes, first: np.ndarray,
     return starts[first], ends[end - 1]
 
 
+def _contents(stretch: bytes) -> list[bytes]:
+    words = stretch.split()
+    return [b" ".join(words[k:k + WINDOW_WORDS]) for k in range(len(words) - WINDOW_WORDS + 1)]
+
+
 def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """Paths (stretch, first word, end) of edges that a smaller document holds too."""
     begins = np.cumsum([0] + [len(s) + 1 for s in stretches[:-1]])
@@ -93,7 +98,7 @@ def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int
             yield k, low - int(first_word[k]), high - int(first_word[k]) + WINDOW_WORDS
 
 
-WINDOWS = Windows(WINDOW_WORDS, _window_anchors, _stretch_bounds, shared_spans)
+WINDOWS = Windows(WINDOW_WORDS, _window_anchors, _stretch_bounds, _contents, shared_spans)
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:

@@ -6,10 +6,15 @@ a bit, once or more than once over different documents; a window whose anchor wa
 only once cannot repeat and is never moved.  The sieve has a fixed size, so it can go to
 every task; in a corpus too large for it more windows pass, and the comparison after it
 stays exact.
+
+An anchor that very many documents share would bring all of them to one task.  Windows
+with such an anchor go by their own content instead, and each task sends a window on
+only until a smaller document of its own has shown it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -24,10 +29,15 @@ from postlens.sources.workspace import materialize
 
 SIEVE_BITS = 29          # 2**29 bits, 64 MB
 SHARD_BYTES = 1_500_000  # text compared together; an anchor's stretches always are
+SAMPLED = 32             # one document in so many is searched for common anchors
+COMMON_DOCS = 16         # documents of that sample that make an anchor common
+MOST_COMMON = 100_000    # anchors treated as common, those in most documents first
+_SEEN_PIECES = 200_000   # contents a task remembers, some 40 MB
+_DIGEST_BYTES = 16       # fewer than any window has
 _PARTS = 256             # the sieve is counted in so many parts
 _PART_BITS = (1 << SIEVE_BITS) // _PARTS
 
-_STRETCH = "anchor long, doc_id long, text int, at int, bytes binary"
+_STRETCH = "anchor long, doc_id long, text int, at int, size int, bytes binary"
 _SPAN = "doc_id long, text int, `start` int, `end` int"
 
 _BASE = 0x9E3779B97F4A7C15                     # odd, so that it has an inverse
@@ -181,19 +191,59 @@ def build_sieve(docs: DataFrame, anchors_of: Callable[[str], np.ndarray]) -> Sie
     return Sieve(bits)
 
 
+def common_anchors(docs: DataFrame, anchors_of: Callable[[str], np.ndarray]) -> np.ndarray:
+    """Anchors that very many documents share, in order, judged by a sample of ``docs``."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                found = np.unique(anchors_of(text.as_py() or ""))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
+
+    rows = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+            .mapInArrow(anchors, "anchor long").groupBy("anchor").count()
+            .filter(F.col("count") >= COMMON_DOCS)
+            .orderBy(F.desc("count"), "anchor").limit(MOST_COMMON).collect())
+    return np.sort(np.array([r.anchor for r in rows], np.int64).view(np.uint64))
+
+
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted ``listed``."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
+class _Seen:
+    """Contents a task has met, each with the least document that held it."""
+
+    def __init__(self) -> None:
+        self._least: dict[bytes, int] = {}
+
+    def before(self, content: bytes, doc_id: int) -> bool:
+        """Whether a smaller document held ``content``; from now on this one does."""
+        least = self._least.get(content)
+        if least is not None and least < doc_id:
+            return True
+        if len(self._least) >= _SEEN_PIECES:
+            self._least.clear()
+        self._least[content] = doc_id
+        return False
+
+
 @dataclass(frozen=True)
 class Windows:
     """How a text is cut into windows of equal length.
 
     ``anchors`` gives the anchor of each window of a text; ``bounds`` the bytes from
-    given first units to given last ones.  ``shared`` finds, among stretches of text
-    and their documents, the spans (stretch, first unit, end) that a smaller document
-    holds too.
+    given first units to given last ones.  ``contents`` lists the windows of a stretch,
+    equal ones as equal bytes.  ``shared`` finds, among stretches of text and their
+    documents, the spans (stretch, first unit, end) that a smaller document holds too.
     """
 
     length: int
     anchors: Callable[[bytes], np.ndarray]
     bounds: Callable[[bytes, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    contents: Callable[[bytes], list[bytes]]
     shared: Callable[[np.ndarray, list[bytes]], Iterable[tuple[int, int, int]]]
 
 
@@ -202,15 +252,38 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
 
     ``docs`` holds no whole copies (see :func:`mark_copies`).  Neighbouring windows
     with one anchor travel as one stretch, and all stretches of an anchor meet in one
-    task, a bounded amount of text at a time.
+    task, a bounded amount of text at a time.  Windows with a common anchor travel one by
+    one as digests and meet their equals only.
     """
     def text_anchors(text: str) -> np.ndarray:
         anchors = windows.anchors(text.encode("utf-8", "replace"))
         return anchors[changes(anchors)] if len(anchors) else anchors
 
-    sieve = docs.sparkSession.sparkContext.broadcast(build_sieve(docs, text_anchors))
+    context = docs.sparkSession.sparkContext
+    sieve = context.broadcast(build_sieve(docs, text_anchors))
+    common = context.broadcast(common_anchors(docs, text_anchors))
+
+    def single_windows(seen: _Seen, doc_id: int, at: int, size: int,
+                       stretch: bytes) -> Iterator[tuple]:
+        """Rows (anchor, at, size, bytes) of a stretch; without bytes what is known to repeat."""
+        if seen.before(stretch, doc_id):
+            yield doc_id, at, size, None           # any value that spreads the rows
+            return
+        begun = None                               # of windows in a row that repeat
+        for k, content in enumerate(windows.contents(stretch), at):
+            digest = hashlib.blake2b(content, digest_size=_DIGEST_BYTES).digest()
+            if seen.before(digest, doc_id):
+                begun = k if begun is None else begun
+                continue
+            if begun is not None:
+                yield doc_id, begun, k - 1 - begun + windows.length, None
+                begun = None
+            yield int.from_bytes(digest[:8], "little", signed=True), k, windows.length, digest
+        if begun is not None:
+            yield doc_id, begun, at + size - begun, None
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = (text.as_py() or "").encode("utf-8", "replace")
@@ -221,33 +294,67 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                 ends = np.append(starts[1:], len(anchors)) + windows.length - 1
                 may = sieve.value.passes(anchors[starts])
                 starts, ends = starts[may], ends[may]
-                if len(starts):
-                    low, high = windows.bounds(data, starts, ends)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors[starts].view(np.int64)),
-                         pa.array(np.full(len(starts), doc_id, np.int64)),
-                         pa.array(np.full(len(starts), text_check(data), np.int32)),
-                         pa.array(starts.astype(np.int32)),
-                         pa.array([data[i:j] for i, j in zip(low.tolist(), high.tolist())],
-                                  pa.binary())], ["anchor", "doc_id", "text", "at", "bytes"])
+                if not len(starts):
+                    continue
+                low, high = windows.bounds(data, starts, ends)
+                pieces = [data[i:j] for i, j in zip(low.tolist(), high.tolist())]
+                keys, sizes = anchors[starts].view(np.int64), ends - starts
+                shared = _among(anchors[starts], common.value)
+                if shared.any():
+                    rows = [row for k in np.flatnonzero(shared).tolist() for row in
+                            single_windows(seen, doc_id, int(starts[k]), int(sizes[k]), pieces[k])]
+                    own = np.flatnonzero(~shared)
+                    more = [np.array(c, np.int64) for c in list(zip(*rows))[:3]]
+                    keys, starts, sizes = (np.concatenate((c[own], m)) for c, m in
+                                           zip((keys, starts, sizes), more))
+                    pieces = [pieces[k] for k in own.tolist()] + [row[3] for row in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.full(len(keys), doc_id, np.int64)),
+                     pa.array(np.full(len(keys), text_check(data), np.int32)),
+                     pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                     pa.array(pieces, pa.binary())],
+                    ["anchor", "doc_id", "text", "at", "size", "bytes"])
+
+    def spans(rows: pa.Table | pa.RecordBatch, k: np.ndarray, start: np.ndarray,
+              end: np.ndarray) -> pa.RecordBatch:
+        at = rows["at"].to_numpy()[k]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows["doc_id"].to_numpy()[k]), pa.array(rows["text"].to_numpy()[k]),
+             pa.array((start + at).astype(np.int32)), pa.array((end + at).astype(np.int32))],
+            ["doc_id", "text", "start", "end"])
 
     def spans_of(shard: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(shard)
-        docs_of = table["doc_id"].to_numpy()
-        found = np.array(list(windows.shared(docs_of, table["bytes"].to_pylist())),
-                         np.int64).reshape(-1, 3)
-        k, at = found[:, 0], table["at"].to_numpy()[found[:, 0]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs_of[k]), pa.array(table["text"].to_numpy()[k]),
-             pa.array((found[:, 1] + at).astype(np.int32)),
-             pa.array((found[:, 2] + at).astype(np.int32))], ["doc_id", "text", "start", "end"])
+        docs_of, pieces = table["doc_id"].to_numpy(), table["bytes"].to_pylist()
+        sizes = table["size"].to_numpy()
+        # What a smaller document repeats as a whole need not be compared in parts.
+        least: dict[bytes, int] = {}
+        for doc, piece in zip(docs_of.tolist(), pieces):
+            if doc < least.get(piece, doc + 1):
+                least[piece] = doc
+        found, left = [], []
+        for k, (doc, piece) in enumerate(zip(docs_of.tolist(), pieces)):
+            if least[piece] < doc:
+                found.append((k, 0, sizes[k]))
+            elif len(piece) > _DIGEST_BYTES:
+                left.append(k)
+        if left:
+            found += [(left[k], start, end) for k, start, end in
+                      windows.shared(docs_of[left], [pieces[k] for k in left])]
+        return spans(table, *np.array(found, np.int64).reshape(-1, 3).T)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: list[pa.RecordBatch] = []
         held, last = 0, None
         for batch in batches:                      # sorted by anchor
-            anchors = batch.column(0).to_numpy()
-            sizes = np.cumsum(pa.compute.binary_length(batch.column(4)).to_numpy())
+            known = batch.filter(batch["bytes"].is_null())
+            if len(known):
+                yield spans(known, np.arange(len(known)), 0, known["size"].to_numpy())
+                batch = batch.filter(batch["bytes"].is_valid())
+            if not len(batch):
+                continue
+            anchors = batch["anchor"].to_numpy()
+            sizes = np.cumsum(pa.compute.binary_length(batch["bytes"]).to_numpy())
             begun = 0
             for at in changes(anchors).tolist():
                 if held + (sizes[at - 1] if at else 0) >= SHARD_BYTES and anchors[at] != last:
@@ -257,7 +364,7 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                     held = -(int(sizes[at - 1]) if at else 0)
                 last = anchors[at]
             shard.append(batch.slice(begun))
-            held += int(sizes[-1]) if len(sizes) else 0
+            held += int(sizes[-1])
         if held:
             yield spans_of(shard)
 

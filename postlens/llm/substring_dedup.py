@@ -39,22 +39,6 @@ def _window_anchors(data: bytes) -> np.ndarray:
 
 def shared_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """Spans (stretch, start, end) made of strings that a smaller document holds too."""
-    # A stretch that a smaller document repeats as a whole need not be sorted.
-    least: dict[bytes, int] = {}
-    for doc, stretch in zip(docs.tolist(), stretches):
-        if doc < least.get(stretch, doc + 1):
-            least[stretch] = doc
-    left = []
-    for k, (doc, stretch) in enumerate(zip(docs.tolist(), stretches)):
-        if least[stretch] < doc:
-            yield k, 0, len(stretch)
-        else:
-            left.append(k)
-    for k, start, end in _sorted_spans(docs[left], [stretches[k] for k in left]):
-        yield left[k], start, end
-
-
-def _sorted_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[int, int, int]]:
     lengths = np.array([len(s) for s in stretches])
     begins = np.cumsum(lengths) - lengths
     text = np.frombuffer(b"".join(stretches), np.uint8)
@@ -75,7 +59,12 @@ def _sorted_spans(docs: np.ndarray, stretches: list[bytes]) -> Iterator[tuple[in
             yield k, first - int(begins[k]), last - int(begins[k]) + WINDOW_BYTES
 
 
-WINDOWS = Windows(WINDOW_BYTES, _window_anchors, lambda data, first, end: (first, end), shared_spans)
+def _contents(stretch: bytes) -> list[bytes]:
+    return [stretch[k:k + WINDOW_BYTES] for k in range(len(stretch) - WINDOW_BYTES + 1)]
+
+
+WINDOWS = Windows(WINDOW_BYTES, _window_anchors, lambda data, first, end: (first, end), _contents,
+                  shared_spans)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

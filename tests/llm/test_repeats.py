@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from postlens.llm import passage_dedup, repeats, substring_dedup
 from postlens.llm.suffix_array import suffix_array
@@ -77,6 +80,27 @@ def test_small_shards_find_the_same(spark, monkeypatch):
     assert stretches == whole
 
 
+@pytest.mark.parametrize("job", [passage_dedup, substring_dedup])
+def test_a_passage_in_very_many_documents_does_not_meet_in_one_task(spark, monkeypatch, job):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1)
+    shared, width = words(1, 40), job.WINDOWS.length
+    rows = [(k, f"{words(2 * k + 10, 20, 10**6)} {shared} {words(2 * k + 11, 20, 10**6)}")
+            for k in range(1500)]
+
+    def few_at_once(docs, stretches):
+        assert len(stretches) < len(rows) / 2
+        return job.WINDOWS.shared(docs, stretches)
+
+    found = repeats.repeated_spans(documents(spark, rows).repartition(4),
+                                   replace(job.WINDOWS, shared=few_at_once)).collect()
+    spans, first = defaultdict(set), {}
+    for r in found:
+        spans[r.doc_id].update(range(r.start, r.end))
+    for doc_id, text in rows:
+        gone = covered(text.split() if job is passage_dedup else text.encode(), width, doc_id, first)
+        assert spans[doc_id] == {k for k, g in enumerate(gone) if g}
+
+
 def test_empty_table(spark):
     assert passage_dedup.remove_passages(documents(spark, [])).count() == 0
     assert substring_dedup.remove_repeats(documents(spark, [])).count() == 0
