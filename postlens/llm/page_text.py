@@ -30,10 +30,12 @@ from postlens.sources.workspace import materialize
 MIN_PAGES = 10           # different pages a place must be on before it is judged
 MIN_IMPORTANCE = 0.3     # of entropy relative to pages that all differ
 
-# Elements whose text is never shown as text, read up to their end tag.
+# Elements whose text is never shown as text, read up to their end tag.  Of them only an
+# svg can close itself.
 _HIDDEN = "script|style|noscript|template|textarea|svg|iframe|title"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<({_HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

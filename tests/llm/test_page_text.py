@@ -29,6 +29,12 @@ def test_pages_without_an_article_and_broken_markup():
     assert [page_text.main_text(x) for x in (None, "", "<nav>m</nav>")] == ["", "", ""]
 
 
+def test_text_after_icons_remains():
+    for icon in ('<svg-icon name="a"></svg-icon>', '<svg/>', '<svg class="a>b" />',
+                 "<svg><path d='M0'/><text>no</text></svg>", "<title-bar></title-bar>"):
+        assert page_text.main_text(f"<p>a</p>{icon}<p>b</p>") == "a\nb", icon
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(*r, "x", "y") for r in rows],
                                  "page_id long, url string, html string, host string, place string")
