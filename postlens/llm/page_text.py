@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree of elements, keyed by their place (tags
 and class names from the body down).  Each place gets two entropies over the host's
 different pages: of its presentation (the tags inside it) and of its content.  A place
-that shows the same on page after page has a low importance and its branch is removed.
+that shows the same on page after page has a low importance; the text that most of the
+pages show there is removed, and whatever else a page shows there or below it stays.
 Menus and adverts can differ from page to page; elements that their tag or class names
 as such are removed as well, whatever their entropy.  Of the rest the article counts,
 or the whole body on pages without one.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -147,40 +148,49 @@ def _is_noise(tag: str, attributes: str) -> bool:
         w.lower() in _NOISE_WORDS for n in _names(attributes) for w in _WORDS.findall(n))
 
 
-def main_text(page: str | None, noise_places: frozenset[str] = frozenset()) -> str:
-    """Text of the article, one line per block, without noise and the given places."""
+def main_text(page: str | None, repeated: Iterable[tuple[str, int]] = ()) -> str:
+    """Text of the article, one line per block, without noise and what the site repeats:
+    places, each with the digest of the text that is removed there."""
     blocks, _ = page_blocks(page or "")
-
-    def removed(place: str) -> bool:
-        return any(place == p or place.startswith(p + "/") for p in noise_places)
-
+    shown = texts_by_place(blocks)
+    removed = {place for place, value in repeated if place in shown
+               and _digest("\n".join(shown[place])) == value}
     kept = [(b.article, text) for b in blocks
-            if not b.noise and (text := b.text()) and not removed(b.place)]
+            if not b.noise and (text := b.text()) and b.place not in removed]
     in_article = [text for article, text in kept if article]
     return "\n".join(in_article or [text for _, text in kept])
 
 
+def texts_by_place(blocks: list[Block]) -> dict[str, list[str]]:
+    """What a page shows at each place, without noise."""
+    texts: dict[str, list[str]] = {}
+    for block in blocks:
+        if not block.noise and block.place and (text := block.text()):
+            texts.setdefault(block.place, []).append(text)
+    return texts
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
+
+
 def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1)),
                       F.lit(""))
 
 
-def noise_places(pages: DataFrame) -> DataFrame:
-    """Per host, the places of low importance: ``host``, ``places``."""
+def repeated_texts(pages: DataFrame) -> DataFrame:
+    """Per host, the places of low importance and the digest of the text that more than half
+    of their pages show there: ``host``, ``repeated``."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             rows = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 blocks, inside = page_blocks(page or "")
-                own = digest((page or "").encode("utf-8", "replace")) >> 1
-                texts: dict[str, list[str]] = {}
-                for block in blocks:
-                    if not block.noise and block.place and (text := block.text()):
-                        texts.setdefault(block.place, []).append(text)
-                for place, parts in texts.items():
-                    shown = digest("\n".join(parts).encode("utf-8", "replace")) >> 1
-                    style = digest(" ".join(inside.get(place, ())).encode()) >> 1
+                own = _digest(page or "")
+                for place, parts in texts_by_place(blocks).items():
+                    shown = _digest("\n".join(parts))
+                    style = _digest(" ".join(inside.get(place, ())))
                     rows += [(host, place, "content", shown, own), (host, place, "style", style, own)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -191,22 +201,27 @@ def noise_places(pages: DataFrame) -> DataFrame:
     counts = (seen.distinct().groupBy("host", "place", "kind", "value")
               .agg(F.count("*").alias("n")))
     total = F.sum("n")
-    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
+    entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(
+        F.greatest(total, F.lit(2)))
     importance = (counts.groupBy("host", "place", "kind")
-                  .agg(total.alias("pages"), entropy.alias("entropy"))
+                  .agg(total.alias("pages"), entropy.alias("entropy"),
+                       F.max("n").alias("most"), F.max_by("value", "n").alias("value"))
                   .filter(F.col("pages") >= MIN_PAGES)
-                  .groupBy("host", "place").agg(F.max("entropy").alias("importance")))
-    return (importance.filter(F.col("importance") < MIN_IMPORTANCE)
-            .groupBy("host").agg(F.collect_set("place").alias("places")))
+                  .groupBy("host", "place")
+                  .agg(F.max("entropy").alias("importance"),
+                       F.max(F.when((F.col("kind") == "content") & (F.col("most") * 2 > F.col("pages")),
+                                    F.col("value"))).alias("value")))
+    return (importance.filter((F.col("importance") < MIN_IMPORTANCE) & F.col("value").isNotNull())
+            .groupBy("host").agg(F.collect_list(F.struct("place", "value")).alias("repeated")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, ``text``, ``n_chars``."""
-    noise = materialize(noise_places(pages), "noise-places")
+    noise = materialize(repeated_texts(pages), "repeated-texts")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page, frozenset(places or ())) for page, places in
+            texts = [main_text(page, [(r["place"], r["value"]) for r in found or ()]) for page, found in
                      zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())],
@@ -214,7 +229,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     found = (pages.select(pages["page_id"].cast("long"), pages["url"].cast("string"),
                           pages["html"].cast("string"), host_of(pages["url"]).alias("host"))
-             .join(noise, "host", "left").select("page_id", "url", "html", "places")
+             .join(noise, "host", "left").select("page_id", "url", "html", "repeated")
              .mapInArrow(extract, "page_id long, url string, text string"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -52,6 +52,15 @@ def test_what_a_site_repeats_is_removed(spark):
     assert (got[101].text, got[101].n_chars, got[102].text) == ("", 0, "")
 
 
+def test_text_of_its_own_stays_where_most_pages_repeat_theirs(spark):
+    page = "<body><p>{n}</p><article>{top}<p>{text}</p></article></body>"
+    rows = [(k, "https://a.example/", page.format(
+        n=k, top="Always", text="Shared text" if k % 10 else words(k, 9))) for k in range(200)]
+    got = {r.page_id: r.text for r in page_text.extract_text(pages(spark, rows)).collect()}
+    assert all(got[k] == words(k, 9) for k in range(0, 200, 10))
+    assert "Shared text" not in got[1] and "Always" not in got[1]
+
+
 def test_copies_of_one_page_do_not_make_it_noise(spark):
     rows = [(k, "https://a.example/", PAGE.format(n=1, same="Body")) for k in range(40)]
     assert {r.text.count("\n") for r in page_text.extract_text(pages(spark, rows)).collect()} == {6}
