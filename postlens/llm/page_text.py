@@ -51,11 +51,25 @@ _NOISE_WORDS = frozenset(
     "consent cookie cookies disqus footer form header masthead menu nav navbar navigation "
     "newsletter notice popup promo promoted related replies share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+# Words after the main word of a name, as in "ad-box" or "sidebar-left", and first words of
+# names that tell what an element has, not what it is, as in "has-sidebar".
+_TRAILING_WORDS = frozenset(
+    "area bar block body bottom box column container content fixed group inner item items left "
+    "list panel primary right row secondary section slot top unit widget wrap wrapper".split())
+_STATE_WORDS = frozenset("has with without no is hide show".split())
+_NEVER_NAMED_NOISE = frozenset("html body main article".split())
 # A start tag of the first kind ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@dataclass
+class _Named:
+    """An element that its names call noise."""
+
+    has_article: bool = False
+
+
 @dataclass
 class Block:
     """Text of one block and the elements around it."""
@@ -63,6 +77,7 @@ class Block:
     place: str
     noise: bool
     article: bool
+    named: tuple[_Named, ...] = ()
     parts: list[str] = field(default_factory=list)
 
     def text(self) -> str:
@@ -73,8 +88,9 @@ class Block:
 class _Open:
     tag: str
     place: str
-    noise: bool
+    noise: bool              # by its tag or one around it
     article: bool
+    named: tuple[_Named, ...] = ()
 
 
 def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
@@ -86,7 +102,7 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
 
     def start_block() -> None:
         top = stack[-1]
-        blocks.append(Block(top.place, top.noise, top.article))
+        blocks.append(Block(top.place, top.noise, top.article, top.named))
 
     def close(k: int) -> None:
         block_ended = any(o.tag not in _INLINE for o in stack[k:])
@@ -115,9 +131,9 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
             continue
         if tag in _INLINE:
             top = stack[-1]
-            noisy = top.noise or _is_noise(tag, token[4])
-            stack.append(_Open(tag, top.place, noisy, top.article))
-            if noisy != top.noise:
+            named = top.named + (_Named(),) * _is_named_noise(tag, token[4])
+            stack.append(_Open(tag, top.place, top.noise, top.article, named))
+            if named != top.named:
                 start_block()
             continue
         # A block ends an open paragraph, and a list item or cell the one before it.
@@ -129,12 +145,21 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
             if stack[k].tag not in _INLINE:
                 break
         top = stack[-1]
-        noisy = top.noise or _is_noise(tag, token[4])
+        noisy = top.noise or tag in _NOISE_TAGS
+        named = top.named + (_Named(),) * _is_named_noise(tag, token[4])
+        is_article = tag in ("article", "main") and not noisy
+        if is_article:
+            for around in named:
+                around.has_article = True
         names = ".".join(re.sub(r"\d+", "#", n) for n in _names(token[4]))
         stack.append(_Open(tag, f"{top.place}/{tag}" + (f".{names}" if names else ""), noisy,
-                           top.article or (tag in ("article", "main") and not noisy)))
+                           top.article or (is_article and not named), named))
         start_block()
     blocks[-1].parts.append(page[at:])
+    # Names do not make noise of what holds the page's only article.
+    elsewhere = any(b.article and not b.noise and not b.named and b.text() for b in blocks)
+    for block in blocks:
+        block.noise |= any(elsewhere or not n.has_article for n in block.named)
     return blocks, inside
 
 
@@ -143,9 +168,19 @@ def _names(attributes: str) -> list[str]:
                    .split()}) if attributes else []
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
-    return tag in _NOISE_TAGS or any(
-        w.lower() in _NOISE_WORDS for n in _names(attributes) for w in _WORDS.findall(n))
+def _is_named_noise(tag: str, attributes: str) -> bool:
+    """Whether the main word of a class, id or role stands for noise."""
+    return tag not in _NEVER_NAMED_NOISE and any(
+        _main_word(name) in _NOISE_WORDS for name in _names(attributes))
+
+
+def _main_word(name: str) -> str:
+    words = [w.lower() for w in _WORDS.findall(name)]
+    if not words or words[0] in _STATE_WORDS:
+        return ""
+    while len(words) > 1 and words[-1] in _TRAILING_WORDS:
+        words.pop()
+    return words[-1]
 
 
 def main_text(page: str | None, repeated: Iterable[tuple[str, int]] = ()) -> str:

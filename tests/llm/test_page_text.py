@@ -35,6 +35,16 @@ def test_text_after_icons_remains():
         assert page_text.main_text(f"<p>a</p>{icon}<p>b</p>") == "a\nb", icon
 
 
+def test_names_that_mention_noise_do_not_hide_the_article():
+    for page in ('<body class="right-sidebar"><p>a</p></body>',
+                 '<article class="post has-sidebar"><p>a</p></article>',
+                 '<div class="content with-comments"><p>a</p></div>',
+                 '<div class="menu"><article><p>a</p></article></div>',
+                 '<main id="comments"><p>a</p></main><div class="related"><article>b</article></div>',
+                 '<p>a</p><div class="sidebar-left">b</div><div id="adBox">c</div>'):
+        assert page_text.main_text(page) == "a", page
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(*r, "x", "y") for r in rows],
                                  "page_id long, url string, html string, host string, place string")
