@@ -205,14 +205,20 @@ def predicted_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text shows no language."""
+    """``docs`` without the rows whose text shows no language.
+
+    Where no labelled row exists to learn from, every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(learn_from_documents(docs))
 
-    @F.arrow_udf("string")
-    def language(texts: pa.Array) -> pa.Array:
-        return pa.array(predict(shared.value, texts.to_pylist())[0], pa.string())
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        found = texts.to_pylist()
+        if not shared.value.languages:
+            return pa.array([bool(t and _LETTER.search(t)) for t in found], pa.bool_())
+        return pa.array([x != UNKNOWN for x in predict(shared.value, found)[0]], pa.bool_())
 
-    return docs.filter(language(docs["text"]) != UNKNOWN)
+    return docs.filter(identified(docs["text"]))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,4 +56,6 @@ def test_odd_rows_and_tables_without_labels(spark):
     parser = language_id.learn_from_documents(unlabelled)
     assert {r.lang_pred for r in
             language_id.predicted_languages(unlabelled, parser).collect()} == {"und"}
+    kept = language_id.drop_unidentified(unlabelled)
+    assert kept.count() == len(ODD_ROWS) - 3 and kept.filter("doc_id in (1, 2, 3)").count() == 0
     assert language_id.drop_unidentified(documents(spark, [])).count() == 0
