@@ -59,7 +59,8 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        # Strings with ids of their own, such as <|endoftext|>; none is all letters.
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         # The characters that stand for bytes in byte-level vocabularies.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -83,7 +84,8 @@ class WordTokenizer:
         if lower.isprintable() and max(lower) <= self._last_plain and "'" not in lower:
             if lower.isalpha():
                 return self._part(lower)
-            return b"".join([self._part(p) for p in self._parts.findall(lower)])
+            if not any(s in word for s in self._special):
+                return b"".join([self._part(p) for p in self._parts.findall(lower)])
         return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:

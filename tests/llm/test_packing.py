@@ -25,14 +25,10 @@ def ids_of(tokenizer, text):
 def test_word_by_word_ids_equal_the_tokenizers(tokenizer):
     fast = packing.WordTokenizer(packing.default_tokenizer())
     for text in ["Don't STOP, it's 42% of naïve café's!", "ΟΔΟΣ İstanbul ŞŞ été",
-                 "日本語 テスト　ok", "a b c\x85d\x1cd\x1fe", "<|endoftext|> x</w>", "ÿ÷×ß-_-¿", "",
+                 "日本語 テスト　ok", "a b c\x85d\x1cd\x1fe", "<|endoftext|> x</w>", "a<|endoftext|>b <|StartOfText|>",
+                 "é<|startoftext|><|endoftext|>'s", "ÿ÷×ß-_-¿", "",
                  "tab\tnew\nline  \x00 zero​width 🙂🙂 ﬁ"]:
-        expected = ids_of(tokenizer, text)
-        if "<|" in text:                       # special strings are ordinary text here
-            plain = Tokenizer.from_file(packing.default_tokenizer())
-            plain.encode_special_tokens = True
-            expected = ids_of(plain, text)
-        assert np.frombuffer(fast.ids(text), "<u4").tolist() == expected, text
+        assert np.frombuffer(fast.ids(text), "<u4").tolist() == ids_of(tokenizer, text), text
 
 
 @pytest.mark.parametrize("limits", [packing.Limits(), packing.Limits(64, 3, 40)])
