@@ -35,7 +35,7 @@ TOP_TERMS = 10           # telling terms reported per source
 SCALE = 1_000_000_000
 GAP = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII other than letters lies between terms
 TEXT_BYTES = 1 << 24     # text counted at once
-SHARD_CELLS = 1 << 20    # counts (terms by sources) of a shard
+SHARD_CELLS = 1 << 15    # counts (terms by sources) of a shard, more where it has more pairs
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +108,10 @@ def source_pairs(uses: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``uses`` is as :func:`term_uses` returns it; ``groups`` has ``lang, source, total, terms``.
     """
+    sources = F.count("*")
+    cells = F.greatest(F.lit(SHARD_CELLS), sources * sources)
     shards = materialize(groups.groupBy("lang").agg(
-        F.ceil(F.greatest(F.max("terms") * F.count("*"), F.lit(1)) / SHARD_CELLS).alias("shards")),
+        F.ceil(F.greatest(F.max("terms") * sources, F.lit(1)) / cells).alias("shards")),
         "language-shards")
     dealt = uses.join(broadcast_if_short(shards), "lang") \
         .select("lang", F.pmod(F.xxhash64("term"), F.col("shards")).alias("shard"), "uses")
