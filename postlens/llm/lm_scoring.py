@@ -40,7 +40,7 @@ from postlens.llm.trie import PairTrie
 from postlens.sources.workspace import materialize
 
 PRIOR = 300.0            # how many occurrences of a word its successors' prior is worth
-TEXT_BYTES = 1 << 24     # text of a slice
+TEXT_BYTES = 1 << 23     # text of a slice
 SHARD_TOKENS = 1 << 21   # tokens whose pairs meet in one shard, on average
 COMMON = 4096            # words above this fraction of all tokens are spread: at most so many
 END = np.uint64(xxhash.xxh64_intdigest(b" "))  # no word holds a space; also precedes a text
