@@ -22,11 +22,13 @@ def version_columns() -> list:
 
     Arrival time first, then the greater text (null lowest).  Redeliveries
     that still tie are ordered by their remaining fields, non-null first, so
-    the choice never depends on row order.
+    the choice never depends on row order.  Last, a struct of nulls ranks above
+    a null struct.
     """
     return [F.col("ingested_at"), F.col("full_text"), F.col("retweeted_status.full_text"),
             F.col("user.screen_name"), F.col("user.id"), F.col("lang"), F.col("created_at"),
-            F.col("retweeted_status.id"), F.col("retweeted_status.user_screen_name")]
+            F.col("retweeted_status.id"), F.col("retweeted_status.user_screen_name"),
+            F.col("user").isNotNull(), F.col("retweeted_status").isNotNull()]
 
 
 def latest_version_order() -> list:
@@ -50,17 +52,32 @@ def current_posts(posts: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
-def current_posts_of(posts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Current versions of the posts whose ``post_id`` is in ``ids``.
+def all_versions(posts: DataFrame) -> DataFrame:
+    """Every version that was ever a post's current one, with the time ``valid_to`` it ended.
+
+    A version is current from its ``ingested_at`` until the next arrival of its post;
+    ``valid_to`` is null for the version that still is.  One shuffle on ``post_id``.
+    """
+    w = Window.partitionBy("post_id").orderBy(*latest_version_order())
+    return (posts.withColumn("valid_to", F.lag("ingested_at").over(w))
+            .filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ingested_at"))))
+
+
+def rows_of(posts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of the posts whose ``post_id`` is in ``ids``.
 
     The id set is written once; it is broadcast when its counted size is under
     ``MAX_BROADCAST_IDS`` (the feed is then filtered before any shuffle), and
-    joined by a shuffle otherwise, whose partitioning the dedupe reuses.
+    joined by a shuffle otherwise, whose partitioning a later dedupe reuses.
     """
     ids = materialize(ids.select("post_id").distinct(), "candidate-ids")
     small = ids.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS
-    kept = posts.join(F.broadcast(ids) if small else ids, "post_id", "left_semi")
-    return current_posts(kept)
+    return posts.join(F.broadcast(ids) if small else ids, "post_id", "left_semi")
+
+
+def current_posts_of(posts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Current versions of the posts whose ``post_id`` is in ``ids``."""
+    return current_posts(rows_of(posts, ids))
 
 
 def current_posts_where(posts: DataFrame, condition) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.polarity import CATEGORIES
@@ -166,29 +166,47 @@ def label_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_n.unionByName(rest)
 
 
+def _no_author() -> Column:
+    return F.col("user").isNull() | F.col("user.screen_name").isNull()
+
+
+def _no_text() -> Column:
+    bare = F.translate(F.col("full_text"), " \t\n\r\u00a0", "")
+    return F.col("full_text").isNull() | (F.length(bare) == 0)
+
+
+def has_required_fields() -> Column:
+    """Whether a raw post has an author, a text and a language."""
+    return ~_no_author() & ~_no_text() & F.col("lang").isNotNull()
+
+
 def quarantine_rules(posts: DataFrame) -> DataFrame:
     """Raw rows with every rule they fail, as ``post_id, ingested_at, reason, n``.
 
+    Exact copies collapse first (map-side, so even a row copied millions of
+    times moves once per task), then each distinct row is judged once.
+    """
+    return judge_rows(posts.groupBy(*post_ops.POST_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")),
+                      posts)
+
+
+def judge_rows(distinct_rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every rule that distinct rows with their number of ``_copies`` fail.
+
     ``copy`` counts the surplus exact copies of a row; ``superseded`` marks the
-    older versions of a post.  Rows passing every rule leave no row.
+    older versions of a post among ``posts``.  Rows passing every rule leave no row.
     """
-    ws = " \t\n\r\u00a0"
-    text_blank = F.col("full_text").isNull() | (F.length(F.translate(F.col("full_text"), ws, "")) == 0)
     # Only posts with a later arrival have superseded rows.  Their newest times
     # are written once, so that the join can split a post with many versions.
     newest = materialize(
         posts.groupBy("post_id").agg(F.min("ingested_at").alias("_oldest"),
                                      F.max("ingested_at").alias("_newest"))
         .filter("_oldest < _newest").select("post_id", "_newest"), "newest-arrivals")
-    cols = list(post_ops.POST_COLUMNS)
-    # Exact copies collapse first (map-side, so even a row copied millions of
-    # times moves once per task), then each distinct row is judged once.
-    distinct_rows = posts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     judged = distinct_rows.join(newest, "post_id", "left")
     reasons = F.array(
-        F.when(F.col("user").isNull() | F.col("user.screen_name").isNull(),
+        F.when(_no_author(),
                F.struct(F.lit("no_author").alias("reason"), F.col("_copies").alias("n"))),
-        F.when(text_blank, F.struct(F.lit("no_text").alias("reason"), F.col("_copies").alias("n"))),
+        F.when(_no_text(), F.struct(F.lit("no_text").alias("reason"), F.col("_copies").alias("n"))),
         F.when(F.col("lang").isNull(),
                F.struct(F.lit("no_lang").alias("reason"), F.col("_copies").alias("n"))),
         F.when(F.col("_copies") > 1,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ def report_predictions(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
     ``position`` counts from 1 by ``post_id``; the first ten are the preview.
     """
     rows = capped_labelled(spark, data_dir, topic, lang, cap)
-    trained = trained or training.train_models(spark, data_dir)
+    trained = trained or training.train_models(spark, data_dir, which=(model_ops.LOGISTIC,))
     found = model_ops.predict(trained.models[model_ops.LOGISTIC], rows,
                               keep=("post_id", "clean_text"))
     return post_ops.number_rows(found, [F.col("post_id")], "position").select(
@@ -73,14 +74,37 @@ def report_predictions(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
         "predicted")
 
 
-def clouds_of(spark: SparkSession, data_dir: str, posts: DataFrame, topic: str,
-              k: int = term_ops.TOP_TERMS) -> DataFrame:
+def clouds_of(posts: DataFrame, stop_terms: DataFrame, topic: str, k: int = term_ops.TOP_TERMS,
+              count: Callable[[DataFrame, str], DataFrame] = reports.scoped_counts) -> DataFrame:
     """Top terms over all ``posts`` (see :func:`report_predictions`) and by predicted class."""
-    rows = term_ops.remove_stop_terms(posts, "tokens", "post_id",
-                                      tables.read_stop_terms(spark, data_dir),
+    rows = term_ops.remove_stop_terms(posts, "tokens", "post_id", stop_terms,
                                       post_ops.require_terms(topic))
-    counts = reports.scoped_counts(term_ops.remove_noise_terms(rows), category="predicted")
-    return term_ops.top_terms(counts, keys=("scope",), k=k)
+    return term_ops.top_terms(count(term_ops.remove_noise_terms(rows), "predicted"),
+                              keys=("scope",), k=k)
+
+
+def predicted_shares(posts: DataFrame) -> DataFrame:
+    """Count and share of each predicted class."""
+    return class_shares(posts, category="predicted", digits=None).select("category", "n", "pct")
+
+
+def report_rows(posts: DataFrame, shares: DataFrame, clouds: DataFrame) -> DataFrame:
+    """A whole report as one table: ``part, scope, item, n, value, predicted``.
+
+    Part ``share`` has a row per class, ``post`` one per post in its position, and
+    ``term`` one per term of each cloud.
+    """
+    def part(rows, name, scope, item, n, value=F.lit(None), predicted=F.lit(None)):
+        return rows.select(F.lit(name).alias("part"), scope.alias("scope"), item.alias("item"),
+                           n.cast("long").alias("n"), value.cast("double").alias("value"),
+                           predicted.cast("string").alias("predicted"))
+
+    whole = F.lit("all")
+    return (part(shares, "share", whole, F.col("category"), F.col("n"), F.col("pct"))
+            .unionByName(part(posts, "post", whole, F.col("post_id").cast("string"),
+                              F.col("position"), predicted=F.col("predicted")))
+            .unionByName(part(clouds, "term", F.col("scope"), F.col("term"), F.col("n"),
+                              F.col("weight"))))
 
 
 def report_clouds(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -88,7 +112,8 @@ def report_clouds(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
                   trained: training.Trained | None = None) -> DataFrame:
     """Term clouds of a topic report: all its posts, and those predicted positive or negative."""
     posts = report_predictions(spark, data_dir, topic, cap, trained=trained)
-    return clouds_of(spark, data_dir, materialize(posts, "report-posts"), topic, k)
+    return clouds_of(materialize(posts, "report-posts"), tables.read_stop_terms(spark, data_dir),
+                     topic, k)
 
 
 def build_topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -106,10 +131,10 @@ def build_topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
         return spark.read.parquet(f"{path}/{name}")
 
     posts = stored(report_predictions(spark, data_dir, topic, cap, lang, trained), "posts")
-    shares = class_shares(posts, category="predicted", digits=None).select("category", "n", "pct")
     preview = posts.filter(F.col("position") <= PREVIEW_ROWS)
-    return TopicReport(path, posts, stored(shares, "shares"), stored(preview, "preview"),
-                       stored(clouds_of(spark, data_dir, posts, topic), "top_terms"))
+    clouds = clouds_of(posts, tables.read_stop_terms(spark, data_dir), topic)
+    return TopicReport(path, posts, stored(predicted_shares(posts), "shares"),
+                       stored(preview, "preview"), stored(clouds, "top_terms"))
 
 
 def topic_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

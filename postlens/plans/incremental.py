@@ -51,7 +51,7 @@ def upsert_labelled_posts(spark: SparkSession, data_dir: str, cutoff=None) -> Da
     if cutoff is None:
         bounds = posts.agg(F.min(F.unix_micros("ingested_at")).alias("lo"),
                            F.max(F.unix_micros("ingested_at")).alias("hi")).collect()[0]
-        cutoff_col = F.timestamp_micros(F.lit((bounds.lo + bounds.hi) // 2))
+        cutoff_col = F.timestamp_micros(F.lit(((bounds.lo or 0) + (bounds.hi or 0)) // 2))
     else:
         cutoff_col = F.lit(cutoff).cast("timestamp")
     before = posts.filter(F.col("ingested_at") < cutoff_col)

@@ -25,7 +25,8 @@ current_posts AS (
                        "user".screen_name DESC NULLS LAST, "user".id DESC NULLS LAST,
                        lang DESC NULLS LAST, created_at DESC NULLS LAST,
                        retweeted_status.id DESC NULLS LAST,
-                       retweeted_status.user_screen_name DESC NULLS LAST) AS rn
+                       retweeted_status.user_screen_name DESC NULLS LAST,
+                       "user" IS NOT NULL DESC, retweeted_status IS NOT NULL DESC) AS rn
           FROM posts)
     WHERE rn = 1
 )"""

@@ -93,14 +93,18 @@ def _scoped(rows: DataFrame, category: str = "category") -> DataFrame:
         .filter(F.col("scope").isin(*CLOUD_SCOPES))
 
 
+def scoped_term_counts(rows: DataFrame, category: str = "category") -> DataFrame:
+    """``scope, term, n`` over all rows and over those of a category with a cloud."""
+    return term_ops.term_counts(_scoped(rows, category), keys=("scope",))
+
+
 def scoped_counts(rows: DataFrame, category: str = "category") -> DataFrame:
     """``scope, term, n`` with plurals folded within each scope.
 
     The counts are written once before folding, which reads them twice.
     """
-    counts = materialize(term_ops.term_counts(_scoped(rows, category), keys=("scope",)),
-                         "scoped-counts")
-    return term_ops.fold_plurals(counts, keys=("scope",))
+    return term_ops.fold_plurals(materialize(scoped_term_counts(rows, category), "scoped-counts"),
+                                 keys=("scope",))
 
 
 def top_terms(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
@@ -139,8 +143,7 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = req_ops.with_topic_key(parse_topic_requests(spark, data_dir))
-    return parsed.filter(F.col("valid")).withColumnRenamed("lang_used", "lang")
+    return req_ops.valid_requests(tables.read_topic_requests(spark, data_dir))
 
 
 def _capped_posts(spark: SparkSession, data_dir: str, reqs: DataFrame,
@@ -195,20 +198,14 @@ def request_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attach_to_requests(renamed, reqs, ("category", "n", "total", "pct"))
 
 
-def shares_for_requests(current_terms: DataFrame, requests: DataFrame) -> DataFrame:
-    """Request shares from a table of current posts with precomputed terms.
+def shares_of_matches(matched: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Request shares from the current posts known to match the requests' topics.
 
-    ``current_terms``: ``post_id, created_at, lang, terms`` (distinct search
-    terms of the resolved text) and ``category`` (null when the labelling
-    rules, language aside, drop the post).  Used where the current posts are
-    maintained incrementally, as on a stream.
+    ``matched``: ``lang, topic_key, post_id, created_at`` and ``category`` (null when
+    the labelling rules, language aside, drop the post); ``reqs``: ``request_id, lang,
+    topic_key, cap``.  Used where the matches are maintained, as on a stream.
     """
-    parsed = req_ops.with_topic_key(req_ops.parse_topic_requests(requests))
-    reqs = parsed.filter(F.col("valid")).withColumnRenamed("lang_used", "lang")
     combos = reqs.select("lang", "topic_key", "cap").distinct()
-    topics = reqs.select("lang", "topic_key", "terms").dropDuplicates(["lang", "topic_key"])
-    matched = req_ops.match_topics(current_terms, topics, carry=("created_at", "category"),
-                                   terms="terms")
     selected = req_ops.cap_matches(matched, combos, carry=("category",))
     counts = class_counts(selected.filter(F.col("category").isNotNull()),
                           keys=("lang", "topic_key", "cap"))

@@ -124,14 +124,15 @@ class Trained:
     model_dir: str
 
 
-def train_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> Trained:
-    """Fit both classifiers on the training side of the split and save them."""
+def train_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                 which: tuple[str, ...] = model_ops.MODEL_NAMES) -> Trained:
+    """Fit both classifiers, or those named, on the training side of the split and save them."""
     out = run_dir(spark, "models")
     _split(spark, data_dir, seed).write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
-    fitted = model_ops.fit_models(train)
+    fitted = model_ops.fit_models(train, which)
     for name, model in fitted.models.items():
         model_ops.save_model(model, f"{out}/{name}")
     return Trained(fitted.models, fitted.labels, train.count(), test.count(), test, out)
@@ -187,7 +188,7 @@ def heldout_confusion(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 def train_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                    trained: Trained | None = None) -> DataFrame:
     """Training objective of the logistic regression per iteration."""
-    trained = trained or train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed, (model_ops.LOGISTIC,))
     history = trained.models[model_ops.LOGISTIC].stages[-1].summary.objectiveHistory
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)],
                                  "iteration int, loss double")
@@ -213,7 +214,7 @@ def _with_class_probabilities(pred: DataFrame, labels: list[str]) -> DataFrame:
 def predict_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                      trained: Trained | None = None) -> DataFrame:
     """Class probabilities and predicted class of the logistic model per labelled post."""
-    trained = trained or train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed, (model_ops.LOGISTIC,))
     model = trained.models[model_ops.LOGISTIC]
     pred = model_ops.predict(model, labelled_table(spark, data_dir))
     return _with_class_probabilities(pred, model_ops.model_labels(model)) \
@@ -298,7 +299,7 @@ def model_agreement(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 def audit_disagreements(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                         trained: Trained | None = None) -> DataFrame:
     """Labelled posts whose logistic prediction differs from the lexicon label."""
-    trained = trained or train_models(spark, data_dir, seed)
+    trained = trained or train_models(spark, data_dir, seed, (model_ops.LOGISTIC,))
     model = trained.models[model_ops.LOGISTIC]
     pred = model_ops.predict(model, labelled_table(spark, data_dir),
                              keep=("post_id", "clean_text", "category"))

@@ -36,6 +36,15 @@ def test_current_versions_and_search(spark):
     assert found == {3: "first #Spark full"}
 
 
+def test_rows_that_tie_do_not_depend_on_their_order(spark):
+    """A struct of nulls ranks above a null struct, first for the author."""
+    rows = [(1, t(0), t(5), "en", None, "same", (None, None, None)),
+            (1, t(0), t(5), "en", (None, None), "same", None)]
+    for feed in (rows, rows[::-1]):
+        kept = P.current_posts(spark.createDataFrame(feed, POSTS).coalesce(1)).first()
+        assert kept.user is not None and kept.retweeted_status is None
+
+
 def test_ranking_without_a_cap(spark):
     days = [dt.timedelta(days=d) for d in (0, 1, 3)]
     rows = [(i, t(i % 7) + days[i % 3]) for i in range(300)]
