@@ -6,8 +6,9 @@ different pages: of its presentation (the tags inside it) and of its content.  A
 that shows the same on page after page has a low importance; the text that most of the
 pages show there is removed, and whatever else a page shows there or below it stays.
 Menus and adverts can differ from page to page; elements that their tag or class names
-as such are removed as well, whatever their entropy.  Of the rest the article counts,
-or the whole body on pages without one.
+as such are removed as well, whatever their entropy.  Within running text only adverts
+are.  Of the rest the articles count that hold at least half as much text as the longest;
+where a page has twice as much text outside its articles, or none inside, that text counts.
 
 Defined results: a null or empty page, or one without main text, gives an empty text.
 A null or malformed address belongs to a host of its own, named empty.  Repeated pages
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -39,7 +41,7 @@ _TOKEN = re.compile(
     rf"|<({_HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""",
     re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -47,8 +49,8 @@ _INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd la
                     "samp small span strong sub sup time tt u var wbr".split())
 _NOISE_TAGS = frozenset("nav aside footer form button select dialog menu head".split())
 _NOISE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer form header masthead menu nav navbar navigation "
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentlist "
+    "comments consent cookie cookies disqus footer form header masthead menu nav navbar navigation "
     "newsletter notice popup promo promoted related replies share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
 # Words after the main word of a name, as in "ad-box" or "sidebar-left", and first words of
@@ -57,7 +59,10 @@ _TRAILING_WORDS = frozenset(
     "area bar block body bottom box column container content fixed group inner item items left "
     "list panel primary right row secondary section slot top unit widget wrap wrapper".split())
 _STATE_WORDS = frozenset("has with without no is hide show".split())
-_NEVER_NAMED_NOISE = frozenset("html body main article".split())
+_NEVER_NAMED_NOISE = frozenset("html body main article h1".split())
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo promoted sponsor sponsored".split())
+# First words that make a header one of the text, as in "entry-header", not of the site.
+_TEXT_WORDS = frozenset("article content entry page post story".split())
 # A start tag of the first kind ends an open element of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -65,45 +70,60 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 @dataclass
 class _Named:
-    """An element that its names call noise."""
+    """An element that its names call noise, and the next such element around it."""
 
+    around: _Named | None
     has_article: bool = False
 
 
+@dataclass
+class _Open:
+    """An open element: its place in the site's tree and what it inherits."""
+
+    tag: str
+    place: int
+    noise: bool = False              # by its tag or one around it
+    article: int = 0                 # number of the outermost article around, from 1
+    named: _Named | None = None
+    code: bool = False
+    linked: bool = False
+    inline_noise: str = ""           # main word of an inline element's name
+
+
 @dataclass
 class Block:
     """Text of one block and the elements around it."""
 
-    place: str
+    place: int
     noise: bool
-    article: bool
-    named: tuple[_Named, ...] = ()
-    parts: list[str] = field(default_factory=list)
+    article: int
+    named: _Named | None
+    parts: list[tuple[str, str]] = field(default_factory=list)   # text, inline noise word
+    linked: int = 0                  # characters within links
 
     def text(self) -> str:
-        return " ".join(html.unescape("".join(self.parts)).split())
-
-
-@dataclass
-class _Open:
-    tag: str
-    place: str
-    noise: bool              # by its tag or one around it
-    article: bool
-    named: tuple[_Named, ...] = ()
+        """The block's text; inline elements named noise count where other text is around."""
+        if not any(text.strip() for text, noise in self.parts if not noise):
+            return ""
+        shown = (text for text, noise in self.parts if noise not in _ADVERT_WORDS)
+        return " ".join(html.unescape("".join(shown)).split())
 
 
-def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
+def page_blocks(page: str) -> tuple[list[Block], dict[int, list[str]]]:
     """The page's blocks in order, and the tags found inside each place."""
-    stack = [_Open("", "", False, False)]
-    blocks = [Block("", False, False)]
-    inside: dict[str, list[str]] = {}
-    at = 0
+    stack = [_Open("", 0)]
+    blocks = [Block(0, False, 0, None)]
+    inside: dict[int, list[str]] = {}
+    at = articles = 0
 
     def start_block() -> None:
         top = stack[-1]
         blocks.append(Block(top.place, top.noise, top.article, top.named))
 
+    def add(text: str) -> None:
+        blocks[-1].parts.append((text, stack[-1].inline_noise))
+        blocks[-1].linked += len(text) * stack[-1].linked
+
     def close(k: int) -> None:
         block_ended = any(o.tag not in _INLINE for o in stack[k:])
         del stack[k:]
@@ -112,7 +132,7 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            blocks[-1].parts.append(page[at:token.start()])
+            add(page[at:token.start()])
         at = token.end()
         if not token[3]:
             continue
@@ -126,15 +146,15 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
             continue
         inside.setdefault(stack[-1].place, []).append(tag)
         if tag == "br":
-            blocks[-1].parts.append(" ")
+            add(" ")
         if tag in _EMPTY:
             continue
         if tag in _INLINE:
             top = stack[-1]
-            named = top.named + (_Named(),) * _is_named_noise(tag, token[4])
-            stack.append(_Open(tag, top.place, top.noise, top.article, named))
-            if named != top.named:
-                start_block()
+            code = top.code or tag == "code"
+            word = "" if code else _noise_word(tag, token[4])
+            stack.append(_Open(tag, top.place, top.noise, top.article, top.named, code,
+                               top.linked or tag == "a", top.inline_noise or word))
             continue
         # A block ends an open paragraph, and a list item or cell the one before it.
         ended = _ENDS.get(tag, set())
@@ -145,21 +165,27 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
             if stack[k].tag not in _INLINE:
                 break
         top = stack[-1]
-        noisy = top.noise or tag in _NOISE_TAGS
-        named = top.named + (_Named(),) * _is_named_noise(tag, token[4])
-        is_article = tag in ("article", "main") and not noisy
-        if is_article:
-            for around in named:
+        noisy = top.noise or tag in _NOISE_TAGS or (
+            tag == "header" and not top.article and not _is_text_header(token[4]))
+        named = _Named(top.named) if _noise_word(tag, token[4]) else top.named
+        article = top.article
+        if tag in ("article", "main") and not noisy:
+            around = named
+            while around and not around.has_article:
                 around.has_article = True
-        names = ".".join(re.sub(r"\d+", "#", n) for n in _names(token[4]))
-        stack.append(_Open(tag, f"{top.place}/{tag}" + (f".{names}" if names else ""), noisy,
-                           top.article or (is_article and not named), named))
+                around = around.around
+            if not article and not named:
+                articles += 1
+                article = articles
+        names = ".".join(re.sub(r"\d+", "#", n) for n in _names(token[4])) if token[4] else ""
+        stack.append(_Open(tag, _digest(f"{top.place}/{tag}.{names}"), noisy, article, named,
+                           top.code or tag == "pre", top.linked))
         start_block()
-    blocks[-1].parts.append(page[at:])
+    add(page[at:])
     # Names do not make noise of what holds the page's only article.
     elsewhere = any(b.article and not b.noise and not b.named and b.text() for b in blocks)
     for block in blocks:
-        block.noise |= any(elsewhere or not n.has_article for n in block.named)
+        block.noise |= block.named is not None and (elsewhere or not block.named.has_article)
     return blocks, inside
 
 
@@ -168,10 +194,11 @@ def _names(attributes: str) -> list[str]:
                    .split()}) if attributes else []
 
 
-def _is_named_noise(tag: str, attributes: str) -> bool:
-    """Whether the main word of a class, id or role stands for noise."""
-    return tag not in _NEVER_NAMED_NOISE and any(
-        _main_word(name) in _NOISE_WORDS for name in _names(attributes))
+def _noise_word(tag: str, attributes: str) -> str:
+    """The main word of a class, id or role, if it stands for noise."""
+    if not attributes or tag in _NEVER_NAMED_NOISE:
+        return ""
+    return next((word for name in _names(attributes) if (word := _main_word(name)) in _NOISE_WORDS), "")
 
 
 def _main_word(name: str) -> str:
@@ -180,25 +207,36 @@ def _main_word(name: str) -> str:
         return ""
     while len(words) > 1 and words[-1] in _TRAILING_WORDS:
         words.pop()
-    return words[-1]
+    return "" if words[-1] == "header" and words[0] in _TEXT_WORDS else words[-1]
 
 
-def main_text(page: str | None, repeated: Iterable[tuple[str, int]] = ()) -> str:
+def _is_text_header(attributes: str) -> bool:
+    """Whether names call a header that of a text, as "entry-header" does."""
+    words = [[w.lower() for w in _WORDS.findall(name)] for name in _names(attributes)]
+    return any(w and w[0] in _TEXT_WORDS for w in words)
+
+
+def main_text(page: str | None, repeated: Iterable[tuple[int, int]] = ()) -> str:
     """Text of the article, one line per block, without noise and what the site repeats:
     places, each with the digest of the text that is removed there."""
     blocks, _ = page_blocks(page or "")
     shown = texts_by_place(blocks)
     removed = {place for place, value in repeated if place in shown
                and _digest("\n".join(shown[place])) == value}
-    kept = [(b.article, text) for b in blocks
-            if not b.noise and (text := b.text()) and b.place not in removed]
-    in_article = [text for article, text in kept if article]
-    return "\n".join(in_article or [text for _, text in kept])
-
-
-def texts_by_place(blocks: list[Block]) -> dict[str, list[str]]:
+    kept = [(b, text) for b in blocks if not b.noise and (text := b.text()) and b.place not in removed]
+    sizes: Counter[int] = Counter()
+    for block, text in kept:
+        sizes[block.article] += max(len(text) - block.linked, 0)
+    outside = sizes.pop(0, 0)
+    longest = max(sizes.values(), default=0)
+    main = {0} if not sizes or outside > 2 * longest else {
+        article for article, size in sizes.items() if 2 * size >= longest}
+    return "\n".join(text for block, text in kept if block.article in main)
+
+
+def texts_by_place(blocks: list[Block]) -> dict[int, list[str]]:
     """What a page shows at each place, without noise."""
-    texts: dict[str, list[str]] = {}
+    texts: dict[int, list[str]] = {}
     for block in blocks:
         if not block.noise and block.place and (text := block.text()):
             texts.setdefault(block.place, []).append(text)
@@ -232,7 +270,7 @@ def repeated_texts(pages: DataFrame) -> DataFrame:
                     [pa.array(c) for c in zip(*rows)], ["host", "place", "kind", "value", "page"])
 
     seen = (pages.select(host_of(pages["url"]).alias("host"), pages["html"].cast("string"))
-            .mapInArrow(features, "host string, place string, kind string, value long, page long"))
+            .mapInArrow(features, "host string, place long, kind string, value long, page long"))
     counts = (seen.distinct().groupBy("host", "place", "kind", "value")
               .agg(F.count("*").alias("n")))
     total = F.sum("n")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import html
+import re
+import tracemalloc
+
 from postlens.llm import page_text
+from tests.conftest import sf_dir
 from tests.llm.rows import words
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style>
@@ -45,6 +50,59 @@ def test_names_that_mention_noise_do_not_hide_the_article():
         assert page_text.main_text(page) == "a", page
 
 
+def test_text_stays_around_and_inside_named_elements():
+    for page, text in (
+            ('<article><p>Intro <a class="share">link</a> and the rest.</p></article>',
+             "Intro link and the rest."),
+            ('<article><p>Before <span class="ad">Buy!</span> after</p></article>', "Before after"),
+            ('<article><p>a</p><p><a class="share">Share</a></p></article>', "a"),
+            ('<pre><code>x = 1 <span class="hljs-comment"># one</span> y</code></pre>', "x = 1 # one y"),
+            ('<article><header class="entry-header"><h1>Title</h1></header><p>a</p></article>', "Title\na"),
+            ('<header class="entry-header"><h1>Title</h1></header><p>a</p>', "Title\na"),
+            ('<h1 class="page-header">Title</h1><p>a</p>', "Title\na"),
+            ('<header>Site</header><p>a</p>', "a"),
+            ('<article><p data-id="related">a</p></article>', "a"),
+            ('<article><p>a</p><ol class="commentlist"><li>b</ol></article>', "a")):
+        assert page_text.main_text(page) == text, page
+
+
+def test_the_longest_text_is_the_article():
+    story = "<div><p>A long story that fills most of the page.</p></div>"
+    assert page_text.main_text(story + "<article><p>A teaser</p></article>") == \
+        "A long story that fills most of the page."
+    links = "<div>" + "<a href='/'>somewhere else on this site</a> " * 9 + "</div>"
+    assert page_text.main_text(links + "<article><p>A brief note</p></article>") == "A brief note"
+    assert page_text.main_text("<article>one</article><article>two</article>") == "one\ntwo"
+
+
+def test_memory_stays_in_proportion_on_deep_pages():
+    for opening in ("<div>", "<div class='menu'>"):
+        tracemalloc.start()
+        text = page_text.main_text(opening * 16_000 + "<article>a</article>")
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert text == "a" and peak < 50_000_000
+
+
+def test_a_menu_without_a_telling_name_is_removed(spark):
+    """Only the site's style tree can tell the menu, as nothing else marks it."""
+    page = '<body><div class="qa"><p>Home</p><p>About us</p></div><div class="qb"><p>{n}</p></div></body>'
+    rows = [(k, f"https://a.example/{k}", page.format(n=words(k, 9))) for k in range(30)]
+    rows += [(100, "https://b.example/", page.format(n="b"))]
+    got = {r.page_id: r.text for r in page_text.extract_text(pages(spark, rows)).collect()}
+    assert all(got[k] == words(k, 9) for k in range(30)) and got[100] == "Home\nAbout us\nb"
+
+
+def test_the_pages_table_gives_its_articles(spark):
+    """The article element's own text, taken by a plain expression, for every page."""
+    folder = sf_dir("sf0.001")
+    got = {r.page_id: r.text for r in page_text.page_texts(spark, folder).collect()}
+    for r in spark.read.parquet(f"{folder}/pages.parquet").collect():
+        article = re.search("<article>(.*?)</article>", r.html or "", re.S)
+        plain = html.unescape(re.sub("<[^>]*>", " ", article[1])) if article else ""
+        assert got[r.page_id].split() == plain.split()
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(*r, "x", "y") for r in rows],
                                  "page_id long, url string, html string, host string, place string")
