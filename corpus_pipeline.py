@@ -1,7 +1,11 @@
 """Prepare the documents table for training: each stage works on what the last one kept.
 
 ``run(spark, data_dir)`` returns the packed pieces of the documents that remain after
-dropping texts without a language, exact copies and near copies, and mixing the sources.
+dropping texts in no language or an unwanted one, exact copies and near copies, and mixing
+the sources.
+
+Null and blank texts are dropped by the first stage; repeated rows are copies; documents of
+any length are packed whole; an empty table gives no pieces; further columns are carried.
 """
 
 from __future__ import annotations
@@ -12,8 +16,12 @@ from postlens.llm import exact_dedup, language_id, mixing, packing, simhash
 from postlens.sources.workspace import materialize
 
 
+# Languages to prepare; None takes every one that the labelled documents teach.
+LANGUAGES: tuple[str, ...] | None = None
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return language_id.drop_unidentified(docs)
+    return language_id.keep_languages(docs, LANGUAGES)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

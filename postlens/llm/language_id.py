@@ -20,8 +20,7 @@ are judged alike.  An empty table gives an empty result.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +34,6 @@ BLOCK = 512
 BATCH_BYTES = 1 << 23    # normalised text stepped through together
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 _PHRASE_END = 1 << 30
 
@@ -51,6 +49,10 @@ class CrossParser:
     bits_per_phrase: list[float]
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def normalise(text: str) -> bytes:
     """Lower-case letters, with one space for whatever ASCII lies between words."""
     words = text.lower().encode("utf-8", "replace").translate(_LETTERS_ONLY).split()
@@ -150,7 +152,7 @@ def predict(parser: CrossParser, texts: list[str | None]) -> tuple[list[str], li
 
     held = 0
     for row, text in enumerate(texts):
-        if text and parser.languages and _LETTER.search(text):
+        if text and parser.languages and has_letter(text):
             waiting.append((row, normalise(text)))
             held += len(waiting[-1][1]) + BLOCK
             if held > BATCH_BYTES:
@@ -204,21 +206,27 @@ def predicted_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
     return columns.mapInArrow(label, "doc_id long, lang_pred string, score double")
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text shows no language.
+def keep_languages(docs: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` whose text is in one of ``languages`` (None: in any language that can be told).
 
-    Where no labelled row exists to learn from, every text with a letter stays.
+    ``lang`` gets the predicted language where it was null.  Where no labelled row exists
+    to learn from, every text with a letter stays if no languages are asked for.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_from_documents(docs))
 
-    @F.arrow_udf("boolean")
-    def identified(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("string")
+    def predicted(texts: pa.Array) -> pa.Array:
         found = texts.to_pylist()
-        if not shared.value.languages:
-            return pa.array([bool(t and _LETTER.search(t)) for t in found], pa.bool_())
-        return pa.array([x != UNKNOWN for x in predict(shared.value, found)[0]], pa.bool_())
-
-    return docs.filter(identified(docs["text"]))
+        if not shared.value.languages:  # an empty name: some language, but not which
+            return pa.array(["" if t and has_letter(t) else UNKNOWN for t in found], pa.string())
+        return pa.array(predict(shared.value, found)[0], pa.string())
+
+    # Not deterministic, so that Spark parses each text once for the filter and the column.
+    named = docs.withColumn("_predicted", predicted.asNondeterministic()(docs["text"]))
+    told = F.col("_predicted")
+    wanted = told != UNKNOWN if languages is None else told.isin(*languages)
+    filled = F.coalesce("lang", F.nullif(told, F.lit("")))
+    return named.filter(wanted).withColumn("lang", filled).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

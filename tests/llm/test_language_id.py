@@ -42,6 +42,21 @@ def test_held_out_documents_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in judged)
 
 
+def test_numbers_in_circles_or_raised_are_not_letters():
+    parser = language_id.build_parser({"en": ["the cat sat on the mat"]})
+    assert language_id.predict(parser, ["²", "½ ①", "x²", "字"])[0] == ["und", "und", "en", "en"]
+
+
+def test_unwanted_languages_go_and_missing_labels_are_filled(spark):
+    rows = [(k, "the cat sat on the mat", "en") for k in range(20)]
+    rows += [(k, "der hund und die katze", "de") for k in range(20, 40)]
+    docs = documents(spark, rows + [(50, "the mat and the cat"), (51, "die katze und der hund")])
+    kept = language_id.keep_languages(docs, ["de"]).collect()
+    assert {r.doc_id for r in kept} == {*range(20, 40), 51} and {r.lang for r in kept} == {"de"}
+    every = {r.doc_id: r.lang for r in language_id.keep_languages(docs).collect()}
+    assert len(every) == 42 and (every[50], every[51]) == ("en", "de")
+
+
 def test_odd_rows_and_tables_without_labels(spark):
     rows = [(20 + k, "the cat sat on the mat", "en") for k in range(9)] + ODD_ROWS
     docs = documents(spark, rows)
@@ -50,12 +65,12 @@ def test_odd_rows_and_tables_without_labels(spark):
     assert len(got) == len(rows)
     assert {r.lang_pred for r in got if r.doc_id in (1, 2, 3)} == {"und"}
     assert {r.lang_pred for r in got if r.doc_id == 4} == {"en"}
-    kept = language_id.drop_unidentified(docs)
+    kept = language_id.keep_languages(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
     unlabelled = documents(spark, ODD_ROWS)
     parser = language_id.learn_from_documents(unlabelled)
     assert {r.lang_pred for r in
             language_id.predicted_languages(unlabelled, parser).collect()} == {"und"}
-    kept = language_id.drop_unidentified(unlabelled)
+    kept = language_id.keep_languages(unlabelled)
     assert kept.count() == len(ODD_ROWS) - 3 and kept.filter("doc_id in (1, 2, 3)").count() == 0
-    assert language_id.drop_unidentified(documents(spark, [])).count() == 0
+    assert language_id.keep_languages(documents(spark, [])).count() == 0
