@@ -124,9 +124,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                              ["a", "b"])
 
-    # Each row grows 33-fold here, so the distinct ones are spread over all partitions.
+    # Each row grows 33-fold here, so the distinct ones are spread over all partitions;
+    # by a hash of their own, as Spark takes rows to lie by "bits" already and skips that.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (prints.select("bits").distinct().repartition(parts, "bits")
+    met = (prints.select("bits").distinct().repartition(parts, F.xxhash64("bits"))
            .select("bits", F.explode(anchors(F.col("bits"))).alias("anchor"))
            .groupBy("anchor").agg(F.collect_list("bits").alias("group"))
            .filter(F.size("group") > 1).select("group"))
