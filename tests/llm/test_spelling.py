@@ -47,14 +47,26 @@ def test_variants_equal_a_direct_comparison(spark, monkeypatch):
             word = word[:at] + draw.choice(["", "a", "b" + word[at]]) + word[at + 1:]
         occurrences += [word] * draw.choice([1, 5, 6, 30, 200])
     words = spark.createDataFrame([(w,) for w in occurrences], "word string")
-    for block, cells in ((spelling.BLOCK, spelling.CHUNK_CELLS), (4, 50)):
+    for block in (spelling.BLOCK, 4):
         monkeypatch.setattr(spelling, "BLOCK", block)
-        monkeypatch.setattr(spelling, "CHUNK_CELLS", cells)
         got = spelling.spelling_variants(words).collect()
         assert len(got) == len({r.word for r in got})
         assert {tuple(r) for r in got} == by_hand(occurrences)
 
 
+def test_small_chunks_find_the_same_pairs(spark, monkeypatch):
+    draw = random.Random(4)
+    words = sorted({"".join(draw.choice("ab") for _ in range(draw.randint(6, 9))) for _ in range(300)})
+    counted = spark.createDataFrame([(w, 5) for w in words], "word string, n long")
+    tiles = spelling.tiles(counted).orderBy("longer", "prefix", "half", "low", "high").toArrow()
+    for cells in (spelling.CHUNK_CELLS, 50):
+        monkeypatch.setattr(spelling, "CHUNK_CELLS", cells)
+        pairs = [frozenset((r["a"], r["b"])) for batch in spelling._compare(iter(tiles.to_batches()))
+                 for r in batch.to_pylist()]
+        assert len(pairs) == len(set(pairs))
+        assert set(pairs) == {frozenset((a, b)) for a in words for b in words if a < b and one_edit(a, b)}
+
+
 def test_chains_of_forms_end_at_their_root(spark):
     counts = [("colours", 5), ("colour", 30), ("color", 3), ("colourz", 200), ("kolourz", 2000)]
     words = spark.createDataFrame([(w,) for w, n in counts for _ in range(n)], "word string")
