@@ -87,6 +87,12 @@ def _ll(k: Column, n: Column, x: Column) -> Column:
     return k * F.log(F.greatest(x, floor)) + (n - k) * F.log(F.greatest(F.lit(1.0) - x, floor))
 
 
+def rate_difference(a: Column, n: Column, b: Column, m: Column) -> Column:
+    """Log-likelihood ratio of ``a`` of ``n`` and ``b`` of ``m`` having different rates."""
+    pooled = (a + b) / (n + m)
+    return F.lit(2.0) * (_ll(a, n, a / n) + _ll(b, m, b / m) - _ll(a, n, pooled) - _ll(b, m, pooled))
+
+
 def pair_counts(df: DataFrame, keys: Sequence[str] = (), terms: str = "terms") -> DataFrame:
     """``keys..., a, b, n``: places where ``a`` is directly followed by ``b``."""
     t = F.col(terms)

@@ -532,7 +532,60 @@ SELECT c.category,
 FROM categories c CROSS JOIN cells x
 GROUP BY c.category"""
 
+def _rate_difference(a: str, n: str, b: str, m: str) -> str:
+    def fit(k: str, of: str, rate: str) -> str:
+        return (f"({k} * ln(greatest({rate}, 1e-10)) "
+                f"+ ({of} - {k}) * ln(greatest(1 - {rate}, 1e-10)))")
+    pooled = f"(({a} + {b})::DOUBLE / ({n} + {m}))"
+    return (f"2 * ({fit(a, n, f'({a}::DOUBLE / {n})')} + {fit(b, m, f'({b}::DOUBLE / {m})')}"
+            f" - {fit(a, n, pooled)} - {fit(b, m, pooled)})")
+
+
+REVIEW_LEXICON_SQL = "WITH " + TRAINING_DOCS + """,
+totals AS (SELECT count(*) FILTER (category = 'positive') AS p,
+                  count(*) FILTER (category = 'negative') AS q FROM usable),
+doc_words AS (SELECT DISTINCT doc_id, category, unnest(""" + _tokens("clean_text") + """) AS word
+              FROM usable),
+counted AS (SELECT word, count(*) FILTER (category = 'positive') AS a,
+                   count(*) FILTER (category = 'negative') AS b FROM doc_words GROUP BY word),
+words AS (SELECT word, polarity, coalesce(a, 0) AS a, coalesce(b, 0) AS b
+          FROM counted FULL JOIN (SELECT word, polarity FROM lexicon) USING (word)
+          WHERE word NOT IN """ + NEGATORS_SQL + """),
+scored AS (SELECT *, CASE WHEN p > 0 AND q > 0 THEN
+               round(""" + _rate_difference("a", "p", "b", "q") + """, 6) END AS score
+           FROM words, totals)
+SELECT word, polarity, a AS n_positive, b AS n_negative, score,
+       CASE WHEN score <= 30 OR score IS NULL THEN NULL
+            WHEN polarity IS NULL THEN 'add'
+            WHEN polarity > 0 AND a * q < b * p OR polarity < 0 AND a * q > b * p THEN 'flip'
+       END AS advice
+FROM scored"""
+
+EMERGING_PHRASES_SQL = "WITH " + LABELLED + STOP_REMOVED.format(source="labelled").replace(
+    "NOT list_contains(" + SPARK_TERMS + ", t)", "true") + """,
+weekly AS (SELECT post_id, date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week,
+                  clean_text, terms
+           FROM noise_removed JOIN (SELECT post_id, clean_text FROM labelled) USING (post_id)),
+sizes AS (SELECT week, count(*) AS n FROM weekly GROUP BY week),
+phrases AS (
+    SELECT post_id, week, clean_text, unnest(list_distinct(list_concat(terms, list_transform(
+        list_slice(terms, 1, len(terms) - 1), lambda x, i: x || ' ' || terms[i + 1])))) AS phrase
+    FROM weekly),
+counted AS (SELECT week, phrase, count(*) AS n_posts, count(DISTINCT clean_text) AS n_texts
+            FROM phrases GROUP BY week, phrase),
+compared AS (
+    SELECT *, (SELECT n FROM sizes s WHERE s.week = c.week) AS n_week,
+           (SELECT sum(n) FROM sizes s WHERE s.week < c.week)::BIGINT AS n_earlier,
+           coalesce(sum(n_posts) OVER (PARTITION BY phrase ORDER BY week
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS n_before
+    FROM counted c),
+scored AS (SELECT *, """ + _rate_difference("n_posts", "n_week", "n_before", "n_earlier") + """ AS score
+           FROM compared WHERE n_earlier > 0 AND n_posts * n_earlier > n_before * n_week)
+SELECT week, phrase, n_posts, n_texts, n_before, score FROM scored WHERE score > 30"""
+
 ORACLES = {
+    "review_lexicon": REVIEW_LEXICON_SQL,
+    "emerging_phrases": EMERGING_PHRASES_SQL,
     "current_posts": CURRENT_POSTS_SQL,
     "resolve_reposts": RESOLVE_REPOSTS_SQL,
     "clean_post_text": CLEAN_POST_TEXT_SQL,

@@ -20,9 +20,10 @@ from postlens.operators import features as feat
 from postlens.operators import lexicon as lex_ops
 from postlens.operators import metrics
 from postlens.operators import models as model_ops
+from postlens.operators.near_copies import near_copy_groups
 from postlens.plans.corpus import labelled, write_labelled
 from postlens.sources import tables
-from postlens.sources.workspace import run_dir
+from postlens.sources.workspace import materialize, run_dir
 
 DEFAULT_SEED = 42
 
@@ -127,8 +128,14 @@ class Trained:
 def train_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                  which: tuple[str, ...] = model_ops.MODEL_NAMES) -> Trained:
     """Fit both classifiers, or those named, on the training side of the split and save them."""
+    return train_on_split(_split(spark, data_dir, seed), which)
+
+
+def train_on_split(docs: DataFrame, which: tuple[str, ...] = model_ops.MODEL_NAMES) -> Trained:
+    """Fit and save classifiers on the ``docs`` whose ``side`` is 'train'; the rest is held out."""
+    spark = docs.sparkSession
     out = run_dir(spark, "models")
-    _split(spark, data_dir, seed).write.parquet(f"{out}/split")
+    docs.write.parquet(f"{out}/split")
     split = spark.read.parquet(f"{out}/split")
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
@@ -194,6 +201,22 @@ def train_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                                  "iteration int, loss double")
 
 
+def split_near_copies(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split the corpus so that no held-out text has a near copy in the training part.
+
+    Returns ``doc_id, group_id, side``.  Both classifiers are fitted on the training side;
+    their held-out scores are written next to them, as the table ``scores``.
+    """
+    docs = usable(spark, data_dir)
+    grouped = materialize(docs.join(near_copy_groups(docs), "doc_id"), "near-copies")
+    # The group's least text stands for all of it, so a group's size has no say.
+    sides = grouped.groupBy("group_id").agg(
+        feat.split_side(F.min("clean_text"), seed).alias("side"))
+    trained = train_on_split(grouped.join(sides, "group_id"))
+    train_sentiment_models(spark, data_dir, seed, trained).write.parquet(f"{trained.model_dir}/scores")
+    return spark.read.parquet(f"{trained.model_dir}/split").select("doc_id", "group_id", "side")
+
+
 # ------------------------------------------------------- scoring new posts
 
 def labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:

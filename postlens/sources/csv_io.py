@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.functions.text import parse_token_list
+from postlens.sources.workspace import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -77,6 +78,41 @@ def read_labelled_stage(spark: SparkSession, path: str) -> DataFrame:
         F.col("tweetP").alias("clean_text"), F.col("Category").alias("category"))
 
 
+def read_checked_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a labelled export (``doc_id,clean_text,category``) whose records may be broken.
+
+    Adds ``reason`` and ``record``, both null for a good record.  A broken one has its text
+    in ``record`` and nulls in the three fields; its reason is 'too_few_fields',
+    'too_many_fields' or 'bad_id'.  A file is read by one task, as records may span lines;
+    write large exports as many files.
+    """
+    rows = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE",
+                                 "columnNameOfCorruptRecord": "record"}) \
+        .schema("doc_id bigint, clean_text string, category string, record string").csv(path)
+    # What stands outside quotes has a comma per further field.
+    commas = F.length(F.regexp_replace(F.regexp_replace("record", '"[^"]*"', ""), "[^,]", ""))
+    reason = F.when(commas < 2, "too_few_fields").when(commas > 2, "too_many_fields") \
+        .when(F.col("doc_id").isNull(), "bad_id")
+    # An empty id breaks no parsing rule, so its record is written anew.
+    rebuilt = F.to_csv(F.struct("doc_id", "clean_text", "category"), WRITE_OPTIONS)
+    checked = rows.withColumn("reason", reason) \
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.coalesce("record", rebuilt)))
+    return checked.select(*[F.when(F.col("reason").isNull(), F.col(c)).alias(c)
+                            for c in ("doc_id", "clean_text", "category")], "reason", "record")
+
+
+def import_checked_csv(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Load the good records of a labelled export and set the broken ones aside.
+
+    They go to the new tables ``records`` and ``rejected`` under ``out_path``.  Returns all
+    rows of :func:`read_checked_csv`.
+    """
+    rows = materialize(read_checked_csv(spark, path), "checked-csv")
+    rows.filter("reason IS NULL").drop("reason", "record").write.parquet(f"{out_path}/records")
+    rows.filter("reason IS NOT NULL").select("reason", "record").write.parquet(f"{out_path}/rejected")
+    return rows
+
+
 def read_token_lists(df: DataFrame, column: str = "words", out: str = "tokens") -> DataFrame:
     """Replace a printed token list column (``['a', 'b']``) with an array column."""
     return df.withColumn(out, parse_token_list(F.col(column)))

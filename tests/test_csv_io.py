@@ -42,3 +42,20 @@ def test_topic_export_matches_capped_posts(spark):
         F.when(resolved_text_no_newlines() != "", resolved_text_no_newlines()).alias("tweet"))
     assert len(got) == 300
     assert sorted_rows(got) == sorted_rows(capped.collect())
+
+
+def test_broken_records_are_set_aside(spark, tmp_path):
+    good = ['1,"say ""hi"", ok",positive', "2,,", '3,"two\nlines, here",negative', '-4,"","a,b"']
+    broken = {'5,"one, ""two""\nthree"': "too_few_fields", "6": "too_few_fields",
+              '7,"a,b",c,x': "too_many_fields", 'x8,"a\n""b""",c': "bad_id",
+              "9.5,a,b": "bad_id", "99999999999999999999,a,b": "bad_id", ",a,b": "bad_id"}
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(["doc_id,clean_text,category", *good, *broken]) + "\n", encoding="utf-8")
+    rows = csv_io.import_checked_csv(spark, str(path), str(tmp_path / "out")).collect()
+    assert [tuple(r)[:3] for r in rows if r.reason is None and r.record is None] == [
+        (1, 'say "hi", ok', "positive"), (2, None, None), (3, "two\nlines, here", "negative"),
+        (-4, None, "a,b")]
+    assert {r.record: r.reason for r in rows if r.reason} == broken
+    assert all(tuple(r)[:3] == (None, None, None) for r in rows if r.reason)
+    assert spark.read.parquet(str(tmp_path / "out/records")).count() == len(good)
+    assert spark.read.parquet(str(tmp_path / "out/rejected")).count() == len(broken)

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from postlens.operators import lexicon, terms
-from postlens.plans import corpus, reports, training
+from postlens.plans import corpus, reports, training, vocabulary
 from postlens.plans.oracle_sql import ORACLES
 from tests.conftest import sf_dir, sorted_rows
 
@@ -43,6 +43,8 @@ JOBS = {
     "lexicon_label_confusion": training.lexicon_label_confusion,
     "lexicon_label_f1": training.lexicon_label_f1,
     "lexicon_label_fpr": training.lexicon_label_fpr,
+    "review_lexicon": vocabulary.review_lexicon,
+    "emerging_phrases": vocabulary.emerging_phrases,
 }
 
 TABLES = ("posts", "training_posts", "topic_requests", "lexicon", "stop_terms")
