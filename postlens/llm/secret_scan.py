@@ -1,79 +1,51 @@
 """Find credentials in texts with one automaton for all rules.
 
-The rules' patterns are compiled into one minimal deterministic automaton, which reads
-every byte once and names the stretches that hold a rule's pattern.  Only there does the
-rule's expression settle the spans: leftmost first, without overlap per rule, and long
-enough.
+The rules are compiled into one minimal deterministic automaton.  It reads every byte once
+and finds all rules' spans: leftmost first, without overlap per rule, and long enough.
 
 Defined results: a null or empty text has no spans.  Offsets count code points, the end
 is exclusive.  Equal starts are listed in the order of the rules.  Repeated rows are
-scanned alike.  An empty table gives an empty result.
+scanned alike, and a long line as fast as many short ones.  An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.automaton import Automaton, compile_patterns
+from postlens.llm.automaton import Automaton, Rule, compile_rules
 
 _SCAN_BYTES = 1 << 24
 
-
-@dataclass(frozen=True)
-class Rule:
-    """``present`` occurs wherever ``spans`` matches with at least ``least`` characters in
-    its last group (the whole match if it has none)."""
-
-    kind: str
-    present: str
-    spans: str
-    least: int = 1
-    any_case: bool = False
-
-
-_NAMED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-
 BASE_RULES = (
-    Rule("assign", _NAMED + "[A-Za-z0-9+/_.=-]{6}", _NAMED + "([A-Za-z0-9+/_.=-]+)", 6, True),
-    Rule("access", "AKIA[A-Z0-9]{16}", "AKIA[A-Z0-9]+", 20),
-    Rule("hex", "[0-9a-f]{24}", "[0-9a-f]+", 24),
+    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
+         "[A-Za-z0-9+/_.=-]", 6, any_case=True),
+    Rule("access", "AKIA", "[A-Z0-9]", 16),
+    Rule("hex", "", "[0-9a-f]", 24),
 )
 # The first line of a private key block.
-_KEY_BLOCK = r"-----BEGIN[A-Z\x20]*PRIVATE KEY-----"
-MORE_RULES = (Rule("pem", _KEY_BLOCK, _KEY_BLOCK),)
+MORE_RULES = (Rule("pem", r"-----BEGIN[A-Z\x20]*PRIVATE KEY-----"),)
 RULES = BASE_RULES + MORE_RULES
 
 
-def find_spans(automaton: Automaton, rules: tuple[Rule, ...],
-               texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
+def find_spans(automaton: Automaton, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
     """Per text, its spans as (start, rule number, end), in order."""
-    expressions = [re.compile(r.spans.encode(), re.IGNORECASE if r.any_case else 0)
-                   for r in rules]
     coded = [(t or "").encode("utf-8", "replace") for t in texts]
     # No rule reads a line feed, so one between texts keeps matches apart.
-    joined = b"\n".join(coded)
     begins = np.cumsum([0] + [len(c) + 1 for c in coded])
+    found = automaton.spans(b"\n".join(coded))
+    rows = np.searchsorted(begins, [start for start, _, _ in found], "right") - 1
     spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for start, end, bits in automaton.scan(joined):
-        for k, rule in enumerate(rules):
-            if bits >> k & 1:
-                for match in expressions[k].finditer(joined, start, end):
-                    low, high = match.span(match.re.groups)
-                    if high - low >= rule.least:
-                        row = int(np.searchsorted(begins, match.start(), "right")) - 1
-                        spans[row].append((match.start() - int(begins[row]), k,
-                                           match.end() - int(begins[row])))
-    for row, found in enumerate(spans):
-        found.sort()
-        if found and len(coded[row]) != len(texts[row]):
-            spans[row] = _in_code_points(coded[row], found)
+    for row, (start, k, end) in zip(rows.tolist(), found):
+        spans[row].append((start - int(begins[row]), k, end - int(begins[row])))
+    for row in set(rows.tolist()):
+        if len(coded[row]) != len(texts[row]):
+            spans[row] = _in_code_points(coded[row], spans[row])
     return spans
 
 
@@ -88,8 +60,7 @@ def _in_code_points(text: bytes, spans: list[tuple[int, int, int]]) -> list[tupl
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``spans``, an array of (kind, start, end)."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        compile_patterns([(r.present, r.any_case) for r in rules]))
+    shared = docs.sparkSession.sparkContext.broadcast(compile_rules(rules))
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
@@ -108,7 +79,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         for batch in batches:
             found = [[(rules[k].kind, start, end) for start, k, end in spans]
                      for block in blocks(batch.column(1).to_pylist())
-                     for spans in find_spans(shared.value, rules, block)]
+                     for spans in find_spans(shared.value, block)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "spans"])
 
