@@ -4,8 +4,9 @@ An example takes room in three ways at once: tokens, one segment, and the tokens
 bear loss (all of them, or those after a prompt).  A sequence is filled by the
 dot-product heuristic: of the waiting pieces that fit, it takes the one whose demand
 points most nearly where room is left.  When none fits but tokens are left, a waiting
-piece is cut to fill them.  Every task packs its own rows from a bounded pool of
-waiting pieces, so nothing is shuffled; it leaves at most one sequence part-filled.
+piece is cut to fill them.  Every task packs its own rows from a pool of waiting
+pieces, bounded in number and bytes, so nothing is shuffled; it leaves at most one sequence
+part-filled.
 
 Defined results: a null text is an empty one, with only the end token.  Rows that
 repeat a ``doc_id`` are packed as examples of their own.  A null ``doc_id`` stays null.
@@ -30,8 +31,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 1
-POOL = 4096              # pieces waiting in a task
-_CACHED_WORDS = 250_000  # 50 MB in a worker
+POOL = 4096               # pieces waiting in a task
+POOL_BYTES = 64 << 20     # their ids
+_CACHED_BYTES = 50 << 20  # known words in a worker
 
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                  "sequence_id long, offset long")
@@ -67,6 +69,11 @@ class WordTokenizer:
         self._symbols = {b: chr(b) for b in printable} | {
             b: chr(256 + k) for k, b in enumerate(others)}
         self._known: dict[str, bytes] = {}
+        self._held = 0
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self._known[word] = ids
+        self._held += 180 + len(word) + len(ids)  # with the two objects and their entry
 
     def _part(self, part: str) -> bytes:
         """Ids of lower-case letters, one digit, or a run of other characters."""
@@ -76,7 +83,7 @@ class WordTokenizer:
             symbols = part if part.isascii() else part.encode().decode("latin-1").translate(
                 self._symbols)
             ids = array("I", [t.id for t in self._tokenizer.model.tokenize(symbols)]).tobytes()
-            self._known[part] = ids
+            self._keep(part, ids)
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -93,10 +100,11 @@ class WordTokenizer:
         plain = not any(c in text for c in "\x1c\x1d\x1e\x1f")
         words = text.split() if plain else regex.findall(r"[\S\x1c-\x1f]+", text)
         known = self._known
-        if len(known) > _CACHED_WORDS:
+        if self._held > _CACHED_BYTES:
             known.clear()
+            self._held = 0
         for word in set(words).difference(known):
-            known[word] = self._word(word)
+            self._keep(word, self._word(word))
         return b"".join([known[w] for w in words])
 
 
@@ -111,10 +119,20 @@ class _Piece:
     """A run of one example's ids that waits for a place."""
 
     doc_id: int | None
-    ids: bytes
+    ids: bytes               # end with the run's; those of placed parts may come before
     start: int
     length: int
     no_loss: int             # of the example, ids before the loss-bearing ones
+    doc_tokens: int
+
+    def first_ids(self, length: int) -> bytes:
+        at = len(self.ids) - 4 * self.length
+        return self.ids[at:at + 4 * length]
+
+    def advance(self, length: int) -> None:
+        self.start, self.length = self.start + length, self.length - length
+        if 8 * self.length < len(self.ids):  # halving each time keeps the copies cheap
+            self.ids = self.first_ids(self.length)
 
     def loss(self, length: int) -> int:
         return max(0, self.start + length - max(self.start, self.no_loss))
@@ -134,17 +152,30 @@ class _Packer:
         self.sequence = first_sequence
         self.pieces: list[_Piece] = []
         self.demand = np.zeros((2 * POOL, 3))
+        self.held = 0            # bytes of the waiting pieces' ids
+        self.waiting = 0         # their tokens
 
     def add(self, piece: _Piece) -> None:
         self.demand[len(self.pieces)] = piece.length, 1, piece.loss(piece.length)
         self.pieces.append(piece)
+        self.held += len(piece.ids)
+        self.waiting += piece.length
+
+    def full(self) -> bool:
+        """Whether the pool must shrink; what cannot fill a sequence may always wait."""
+        return len(self.pieces) >= POOL or (
+            self.held >= POOL_BYTES and self.waiting >= self.limits.tokens)
 
     def _take(self, k: int, length: int) -> _Piece:
         """Take ``length`` ids from piece ``k``; what is left of it stays in its place."""
         piece = self.pieces[k]
-        taken = _Piece(piece.doc_id, piece.ids, piece.start, length, piece.no_loss)
+        taken = _Piece(piece.doc_id, piece.first_ids(length), piece.start, length, piece.no_loss,
+                       piece.doc_tokens)
+        self.held -= len(piece.ids)
+        self.waiting -= length
         if length < piece.length:
-            piece.start, piece.length = piece.start + length, piece.length - length
+            piece.advance(length)
+            self.held += len(piece.ids)
             self.demand[k] = piece.length, 1, piece.loss(piece.length)
         else:
             last = self.pieces.pop()
@@ -169,8 +200,7 @@ class _Packer:
                 if length < 1:
                     break
             piece = self._take(k, length)
-            run = piece.ids[4 * piece.start:4 * (piece.start + length)]
-            yield (piece.doc_id, piece.start, length, zlib.crc32(run), len(piece.ids) // 4,
+            yield (piece.doc_id, piece.start, length, zlib.crc32(piece.ids), piece.doc_tokens,
                    self.sequence, offset)
             left -= length, 1, piece.loss(length)
             offset += length
@@ -200,8 +230,9 @@ def pack(examples: DataFrame, tokenizer_path: str, limits: Limits = Limits(),
             for doc_id, text, before in zip(*(batch.column(k) for k in range(3))):
                 ahead = tokenizer.ids(before.as_py() or "")
                 ids = ahead + tokenizer.ids(text.as_py() or "") + end
-                packer.add(_Piece(doc_id.as_py(), ids, 0, len(ids) // 4, len(ahead) // 4))
-                while len(packer.pieces) >= POOL:
+                packer.add(_Piece(doc_id.as_py(), ids, 0, len(ids) // 4, len(ahead) // 4,
+                                  len(ids) // 4))
+                while packer.full():
                     rows.extend(packer.fill())
                 if len(rows) >= 10_000:
                     yield batch_of(rows)

@@ -36,9 +36,11 @@ def test_every_id_is_placed_once_within_all_limits(spark, tokenizer, limits):
     rows = [*ODD_ROWS, *((100 + k, words(k, 3 * k + 1)) for k in range(60))]
     rows = [r for r in rows if r[0] not in (None, 5)]
     got = packing.pack(documents(spark, rows).coalesce(1), packing.default_tokenizer(), limits)
-    texts, pieces, sequences = dict(rows), defaultdict(list), defaultdict(list)
+    texts = {doc_id: np.array([*ids_of(tokenizer, text), packing.END_ID], "<u4")
+             for doc_id, text, *_ in rows}
+    pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got.collect():
-        ids = np.array([*ids_of(tokenizer, texts[r.doc_id]), packing.END_ID], "<u4")
+        ids = texts[r.doc_id]
         assert r.doc_tokens == len(ids)
         assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
         pieces[r.doc_id].append((r.start, r.length, r.doc_tokens))
@@ -71,5 +73,24 @@ def test_prompts_bear_no_loss(spark):
         {r.doc_id: r.doc_tokens for r in got}.values())
 
 
+def test_long_examples_wait_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(packing, "POOL_BYTES", 1 << 20)
+    packer = packing._Packer(packing.Limits(), 0)
+    ids = np.arange(100_000, dtype="<u4").tobytes()
+    rows = []
+    for k in range(50):
+        packer.add(packing._Piece(k, ids, 0, 100_000, 0, 100_000))
+        while packer.full():
+            rows.extend(packer.fill())
+        assert packer.held == sum(len(p.ids) for p in packer.pieces) < 1 << 20
+    while packer.pieces:
+        rows.extend(packer.fill())
+    assert packer.held == packer.waiting == 0
+    assert sum(length for _, _, length, *_ in rows) == 50 * 100_000
+    assert all(crc == zlib.crc32(ids[4 * start:4 * (start + length)])
+               for _, start, length, crc, *_ in rows)
+    assert rows[-1][5] + 1 == -(-50 * 100_000 // 2048)
+
+
 def test_empty_table(spark):
     assert packing.pack(documents(spark, []), packing.default_tokenizer()).count() == 0
