@@ -9,7 +9,8 @@ stays exact.
 
 An anchor that very many documents share would bring all of them to one task.  Windows
 with such an anchor go by their own content instead, and each task sends a window on
-only until a smaller document of its own has shown it.
+only until a smaller document of its own has shown it.  Where an anchor turns out to hold
+too much text only when its stretches meet, its windows take the same way from there.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from postlens.llm.joins import broadcast_if_short
 from postlens.sources.workspace import materialize
 
 SIEVE_BITS = 29          # 2**29 bits, 64 MB
-SHARD_BYTES = 1_500_000  # text compared together; an anchor's stretches always are
+SHARD_BYTES = 1_500_000  # text compared together; of one anchor twice that
 SAMPLED = 32             # one document in so many is searched for common anchors
 COMMON_DOCS = 16         # documents of that sample that make an anchor common
 MOST_COMMON = 100_000    # anchors treated as common, those in most documents first
@@ -37,8 +38,10 @@ _DIGEST_BYTES = 16       # fewer than any window has
 _PARTS = 256             # the sieve is counted in so many parts
 _PART_BITS = (1 << SIEVE_BITS) // _PARTS
 
+# Without bytes: a span that is known to repeat.
 _STRETCH = "anchor long, doc_id long, text int, at int, size int, bytes binary"
-_SPAN = "doc_id long, text int, `start` int, `end` int"
+_NAMES = ["anchor", "doc_id", "text", "at", "size", "bytes"]
+_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
 
 _BASE = 0x9E3779B97F4A7C15                     # odd, so that it has an inverse
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -253,7 +256,7 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     ``docs`` holds no whole copies (see :func:`mark_copies`).  Neighbouring windows
     with one anchor travel as one stretch, and all stretches of an anchor meet in one
     task, a bounded amount of text at a time.  Windows with a common anchor travel one by
-    one as digests and meet their equals only.
+    one as digests and meet their equals only; so do those of an anchor with too much text.
     """
     def text_anchors(text: str) -> np.ndarray:
         anchors = windows.anchors(text.encode("utf-8", "replace"))
@@ -312,16 +315,29 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                     [pa.array(keys), pa.array(np.full(len(keys), doc_id, np.int64)),
                      pa.array(np.full(len(keys), text_check(data), np.int32)),
                      pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                     pa.array(pieces, pa.binary())],
-                    ["anchor", "doc_id", "text", "at", "size", "bytes"])
+                     pa.array(pieces, pa.binary())], _NAMES)
 
     def spans(rows: pa.Table | pa.RecordBatch, k: np.ndarray, start: np.ndarray,
               end: np.ndarray) -> pa.RecordBatch:
-        at = rows["at"].to_numpy()[k]
         return pa.RecordBatch.from_arrays(
-            [pa.array(rows["doc_id"].to_numpy()[k]), pa.array(rows["text"].to_numpy()[k]),
-             pa.array((start + at).astype(np.int32)), pa.array((end + at).astype(np.int32))],
-            ["doc_id", "text", "start", "end"])
+            [pa.array(np.zeros(len(k), np.int64)), pa.array(rows["doc_id"].to_numpy()[k]),
+             pa.array(rows["text"].to_numpy()[k]),
+             pa.array((start + rows["at"].to_numpy()[k]).astype(np.int32)),
+             pa.array((np.zeros(len(k), np.int64) + end - start).astype(np.int32)),
+             pa.nulls(len(k), pa.binary())], _NAMES)
+
+    def scattered(rows: pa.Table | pa.RecordBatch, seen: _Seen) -> pa.RecordBatch:
+        """The windows of a crowded anchor one by one; rows come by document."""
+        found = []
+        for anchor, doc_id, text, at, size, piece in zip(*(c.to_pylist() for c in rows.columns)):
+            if len(piece) > _DIGEST_BYTES:
+                found += [(key, doc_id, text, start, length, digest) for key, start, length, digest
+                          in single_windows(seen, doc_id, at, size, piece)]
+            else:
+                repeats = seen.before(piece, doc_id)
+                found.append((anchor, doc_id, text, at, size, None if repeats else piece))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*found), _TYPES)], _NAMES)
 
     def spans_of(shard: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(shard)
@@ -343,14 +359,19 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                       windows.shared(docs_of[left], [pieces[k] for k in left])]
         return spans(table, *np.array(found, np.int64).reshape(-1, 3).T)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
         shard: list[pa.RecordBatch] = []
-        held, last = 0, None
-        for batch in batches:                      # sorted by anchor
+        held, last, crowded, seen = 0, None, None, _Seen()
+        for batch in batches:                      # sorted by anchor and document
             known = batch.filter(batch["bytes"].is_null())
             if len(known):
                 yield spans(known, np.arange(len(known)), 0, known["size"].to_numpy())
                 batch = batch.filter(batch["bytes"].is_valid())
+            if crowded is not None and len(batch):
+                end = int(np.searchsorted(batch["anchor"].to_numpy(), crowded, "right"))
+                if end:
+                    yield scattered(batch.slice(0, end), seen)
+                    batch = batch.slice(end)
             if not len(batch):
                 continue
             anchors = batch["anchor"].to_numpy()
@@ -365,10 +386,25 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
                 last = anchors[at]
             shard.append(batch.slice(begun))
             held += int(sizes[-1])
+            if split and held >= 2 * SHARD_BYTES:  # most of it the last anchor's
+                table = pa.Table.from_batches(shard)
+                begun = int(np.searchsorted(table["anchor"].to_numpy(), last))
+                if begun:
+                    yield spans_of(table.slice(0, begun).to_batches())
+                yield scattered(table.slice(begun), seen)
+                shard, held, crowded = [], 0, last
         if held:
             yield spans_of(shard)
 
-    return (docs.select("doc_id", "text").mapInArrow(cut, _STRETCH).repartition("anchor")
-            .sortWithinPartitions("anchor").mapInArrow(compare, _SPAN))
+    def met(stretches: DataFrame, split: bool) -> DataFrame:
+        return (stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+                .mapInArrow(lambda batches: compare(batches, split), _STRETCH))
+
+    first = materialize(met(docs.select("doc_id", "text").mapInArrow(cut, _STRETCH), True),
+                        "compared-stretches")
+    # A crowded anchor's windows were in one task, so few copies of each are left to meet.
+    rest = met(first.filter("bytes is not null"), False)
+    return first.filter("bytes is null").union(rest).select(
+        "doc_id", "text", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("end"))
 
 

@@ -101,6 +101,33 @@ def test_a_passage_in_very_many_documents_does_not_meet_in_one_task(spark, monke
         assert spans[doc_id] == {k for k, g in enumerate(gone) if g}
 
 
+@pytest.mark.parametrize("job", [passage_dedup, substring_dedup])
+def test_anchors_with_too_much_text_are_split_where_they_meet(spark, monkeypatch, job):
+    monkeypatch.setattr(repeats, "MOST_COMMON", 0)       # none is known beforehand
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2_000)
+    monkeypatch.setattr(repeats, "_SEEN_PIECES", 50)
+    shared, width = words(1, 40), job.WINDOWS.length
+    rows = [(k, f"{words(2 * k + 10, 20, 10**6)} {shared} {words(2 * k + 11, 20, 10**6)}")
+            for k in range(400)]
+
+    def bounded(docs, stretches):
+        assert sum(map(len, stretches)) < 10_000         # an anchor's stretches: 20,000 and more
+        return job.WINDOWS.shared(docs, stretches)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        found = repeats.repeated_spans(documents(spark, rows), replace(job.WINDOWS, shared=bounded)) \
+            .collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spans, first = defaultdict(set), {}
+    for r in found:
+        spans[r.doc_id].update(range(r.start, r.end))
+    for doc_id, text in rows:
+        gone = covered(text.split() if job is passage_dedup else text.encode(), width, doc_id, first)
+        assert spans[doc_id] == {k for k, g in enumerate(gone) if g}
+
+
 def test_empty_table(spark):
     assert passage_dedup.remove_passages(documents(spark, [])).count() == 0
     assert substring_dedup.remove_repeats(documents(spark, [])).count() == 0
