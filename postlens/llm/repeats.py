@@ -341,23 +341,27 @@ def repeated_spans(docs: DataFrame, windows: Windows) -> DataFrame:
 
     def spans_of(shard: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(shard)
-        docs_of, pieces = table["doc_id"].to_numpy(), table["bytes"].to_pylist()
-        sizes = table["size"].to_numpy()
-        # What a smaller document repeats as a whole need not be compared in parts.
-        least: dict[bytes, int] = {}
-        for doc, piece in zip(docs_of.tolist(), pieces):
-            if doc < least.get(piece, doc + 1):
-                least[piece] = doc
-        found, left = [], []
-        for k, (doc, piece) in enumerate(zip(docs_of.tolist(), pieces)):
-            if least[piece] < doc:
-                found.append((k, 0, sizes[k]))
-            elif len(piece) > _DIGEST_BYTES:
-                left.append(k)
-        if left:
-            found += [(left[k], start, end) for k, start, end in
-                      windows.shared(docs_of[left], [pieces[k] for k in left])]
-        return spans(table, *np.array(found, np.int64).reshape(-1, 3).T)
+        docs_of, sizes = table["doc_id"].to_numpy(), table["size"].to_numpy()
+        # What a smaller document repeats as a whole need not be compared in parts.  Rows
+        # come by document, so the first of equal stretches is the least document's.
+        codes = table["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+        least = docs_of[changes(np.maximum.accumulate(codes))]
+        repeated = docs_of > least[codes]
+        whole = np.flatnonzero(repeated)
+        long = pa.compute.binary_length(table["bytes"]).to_numpy() > _DIGEST_BYTES
+        left = np.flatnonzero(~repeated & long)
+        parts = []
+        if len(left):
+            # A stretch left alone with its anchor has nothing to share.
+            heads = changes(table["anchor"].to_numpy()[left])
+            counts = np.diff(np.append(heads, len(left)))
+            left = left[np.repeat(counts > 1, counts)]
+        if len(left):
+            parts = list(windows.shared(docs_of[left], table["bytes"].take(left).to_pylist()))
+        k, start, end = np.array(parts, np.int64).reshape(-1, 3).T
+        return spans(table, np.concatenate((whole, left[k])),
+                     np.concatenate((np.zeros(len(whole), np.int64), start)),
+                     np.concatenate((sizes[whole], end)))
 
     def compare(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
         shard: list[pa.RecordBatch] = []
