@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 # separator) and finally any single character that is not an ASCII letter or
 # digit.  Each match becomes one space.  Character classes are spelled out so
 # that Java and RE2 engines agree with Unicode-aware ``\w``/``\S``.
-CLEAN_PATTERN = (
+_MENTION_OR_URL = (
     r"@[A-Za-z0-9]+"
     r"|[A-Za-z0-9][\p{L}\p{N}_]*://[^\t-\r\x1c-\x1f\x85\p{Z}]+"
-    r"|[^A-Za-z0-9]"
 )
+CLEAN_PATTERN = _MENTION_OR_URL + r"|[^A-Za-z0-9]"
+
+# The same pass from the other side: group 1 holds the words that it leaves.  A word that
+# does not begin a URL has none starting further on, so it is taken whole.
+_WORD_PATTERN = _MENTION_OR_URL + r"|([A-Za-z0-9]+)"
 
 # Terms of a topic or a post for search: maximal runs of ASCII letters/digits.
 TERM_PATTERN = "[A-Za-z0-9]+"
@@ -35,16 +39,17 @@ NEGATORS = ("no", "not", "never")
 
 def strip_newlines(text: Column) -> Column:
     """Delete every line feed, putting nothing in its place."""
-    return F.translate(text, "\n", "")
+    return F.replace(text, F.lit("\n"), F.lit(""))
 
 
 def clean_text(text: Column) -> Column:
     """Blank mentions, URLs and all but ASCII letters/digits; collapse spaces.
 
-    Null stays null; text with nothing left gives ''.  Case is kept.
+    Null stays null; text with nothing left gives ''.  Case is kept.  The words are
+    taken out (see ``CLEAN_PATTERN``), several times faster than blanking the rest.
     """
-    blanked = F.regexp_replace(text, F.lit(CLEAN_PATTERN), F.lit(" "))
-    return F.trim(F.regexp_replace(blanked, F.lit(" +"), F.lit(" ")))
+    words = F.regexp_extract_all(text, F.lit(_WORD_PATTERN), F.lit(1))
+    return F.array_join(F.array_remove(words, ""), " ")
 
 
 def text_terms(text: Column) -> Column:

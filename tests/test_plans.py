@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from postlens.functions.text import clean_text
 from postlens.operators import posts as P, requests as R
 from postlens.plans import corpus
 from postlens.sources.schemas import POSTS
@@ -49,3 +52,8 @@ def test_topic_terms_are_broadcast_and_caps_limited_early(spark):
     capped = R.cap_matches(matched, combos)
     assert capped.count() == 10
     assert "WindowGroupLimit" in plan_of(capped)
+
+
+def test_cleaning_takes_words_out_instead_of_blanking_the_rest(spark):
+    posts = spark.range(3).select(F.col("id").cast("string").alias("text"))
+    assert "regexp_replace" not in plan_of(posts.select(clean_text(F.col("text"))))
