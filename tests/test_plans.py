@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_text
-from postlens.operators import posts as P, requests as R
+from postlens.operators import models as M, posts as P, requests as R
 from postlens.plans import corpus
 from postlens.sources.schemas import POSTS
 from tests.conftest import sf_dir
@@ -57,3 +57,12 @@ def test_topic_terms_are_broadcast_and_caps_limited_early(spark):
 def test_cleaning_takes_words_out_instead_of_blanking_the_rest(spark):
     posts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     assert "regexp_replace" not in plan_of(posts.select(clean_text(F.col("text"))))
+
+
+def test_predictions_are_unfolded_without_a_filter_that_repeats_them(spark):
+    docs = spark.createDataFrame([("good day", "positive"), ("bad day", "negative")] * 3,
+                                 "clean_text string, category string")
+    models = M.fit_models(docs).models
+    found = M.by_model(M.predict_models(models, docs, keep=("category",)))
+    assert "Filter" not in plan_of(found)
+    assert found.groupBy("model").count().count() == 2 and found.count() == 12
