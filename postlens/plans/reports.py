@@ -164,7 +164,9 @@ def _capped_posts(spark: SparkSession, data_dir: str, reqs: DataFrame,
     candidates = req_ops.match_topics(post_ops.with_resolved(raw), topics)
     # The current posts feed both the matching and the labelling: computed once.
     cur = materialize(post_ops.current_posts_of(raw, candidates), "current")
-    matched = req_ops.match_topics(post_ops.with_resolved(cur), topics, carry=("created_at",))
+    # Requests with and without a cap both read the matches.
+    matched = materialize(req_ops.match_topics(post_ops.with_resolved(cur), topics,
+                                               carry=("created_at",)), "matches")
     selected = materialize(req_ops.cap_matches(matched, combos.select("lang", "topic_key", "cap")),
                            "selected")
     lexicon = tables.read_lexicon(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_text
 from postlens.operators import models as M, posts as P, requests as R
-from postlens.plans import corpus
+from postlens.plans import corpus, reports
 from postlens.sources.schemas import POSTS
 from tests.conftest import sf_dir
 
@@ -66,3 +66,16 @@ def test_predictions_are_unfolded_without_a_filter_that_repeats_them(spark):
     found = M.by_model(M.predict_models(models, docs, keep=("category",)))
     assert "Filter" not in plan_of(found)
     assert found.groupBy("model").count().count() == 2 and found.count() == 12
+
+
+def test_requests_match_posts_once_for_all_caps(spark, monkeypatch):
+    read = []
+    cap_matches = R.cap_matches
+
+    def capped(matched, *args, **kwargs):
+        read.extend(matched.inputFiles())
+        return cap_matches(matched, *args, **kwargs)
+
+    monkeypatch.setattr(R, "cap_matches", capped)
+    reports.request_shares(spark, sf_dir("sf0.001"))
+    assert read and all("/matches-" in path for path in read)
