@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from postlens.operators.near_copies import near_copy_groups
+from postlens.operators.near_copies import meeting_pairs, near_copy_groups
 from postlens.plans import training
 from tests.conftest import sf_dir
 
@@ -41,6 +41,17 @@ def test_groups_equal_all_pairs(spark):
     assert 60 < len(set(expected.values())) < 300
 
 
+def test_short_texts_that_meet_by_chance_are_not_compared(spark):
+    draw = random.Random(5)
+    words = [f"w{k}" for k in range(60)]
+    sets = [(k, sorted(draw.sample(words, 12))) for k in range(2000)]
+    sets.append((2000, sorted([*sets[0][1], "other"])))  # the one near copy
+    pairs = {(r.a, r.b) for r in meeting_pairs(
+        spark.createDataFrame(sets, "first_id long, tokens array<string>")).collect()}
+    assert (0, 2000) in pairs
+    assert len(pairs) < 20
+
+
 def test_no_group_is_cut(spark):
     folder = sf_dir("odd")
     rows = training.split_near_copies(spark, folder).collect()
