@@ -80,3 +80,17 @@ def test_predict_decodes_labels_and_reloads(spark, fitted, tmp_path):
         model_ops.save_model(model, path, replace=True)
         again = model_ops.predict(model_ops.load_model(path), posts).orderBy("post_id").collect()
         assert again == pred
+
+
+def test_compact_logistic_regression_predicts_the_same_with_fewer_weights(spark):
+    train = spark.createDataFrame(ROWS * 3, SCHEMA)
+    settings = {"logistic": model_ops.logistic_regression(0.1), "bayes": model_ops.naive_bayes()}
+    full, compact = (model_ops.fit_classifiers(train, settings, compact=c).models
+                     for c in (False, True))
+    assert compact["logistic"].stages[-1].numFeatures == 5  # good, day, spark, bad, a
+    assert compact["bayes"].stages[-1].numFeatures == feat.NUM_FEATURES
+    one, other = (model_ops.by_model(model_ops.predict_models(m, train, keep=("doc_id",)))
+                  .orderBy("doc_id", "model").collect() for m in (full, compact))
+    for a, b in zip(one, other, strict=True):
+        assert (a.doc_id, a.model, a.predicted) == (b.doc_id, b.model, b.predicted)
+        assert a.probability == pytest.approx(b.probability, abs=1e-9)
