@@ -88,7 +88,8 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         lower = word.lower()
-        if lower.isprintable() and max(lower) <= self._last_plain and "'" not in lower:
+        plain = lower.isascii() or max(lower) <= self._last_plain
+        if plain and lower.isprintable() and "'" not in lower:
             if lower.isalpha():
                 return self._part(lower)
             if not any(s in word for s in self._special):
@@ -104,7 +105,9 @@ class WordTokenizer:
             known.clear()
             self._held = 0
         for word in set(words).difference(known):
-            self._keep(word, self._word(word))
+            ids = self._word(word)
+            if word not in known:  # a word of lower-case letters is its own part
+                self._keep(word, ids)
         return b"".join([known[w] for w in words])
 
 
@@ -151,12 +154,12 @@ class _Packer:
         self.room = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
         self.sequence = first_sequence
         self.pieces: list[_Piece] = []
-        self.demand = np.zeros((2 * POOL, 3))
+        self.demand = np.zeros((3, 2 * POOL))  # a column per piece
         self.held = 0            # bytes of the waiting pieces' ids
         self.waiting = 0         # their tokens
 
     def add(self, piece: _Piece) -> None:
-        self.demand[len(self.pieces)] = piece.length, 1, piece.loss(piece.length)
+        self.demand[:, len(self.pieces)] = piece.length, 1, piece.loss(piece.length)
         self.pieces.append(piece)
         self.held += len(piece.ids)
         self.waiting += piece.length
@@ -176,21 +179,21 @@ class _Packer:
         if length < piece.length:
             piece.advance(length)
             self.held += len(piece.ids)
-            self.demand[k] = piece.length, 1, piece.loss(piece.length)
+            self.demand[:, k] = piece.length, 1, piece.loss(piece.length)
         else:
             last = self.pieces.pop()
             if k < len(self.pieces):
                 self.pieces[k] = last
-                self.demand[k] = self.demand[len(self.pieces)]
+                self.demand[:, k] = self.demand[:, len(self.pieces)]
         return taken
 
     def fill(self) -> Iterator[tuple]:
         """Rows of the next sequence."""
         left, offset = self.room.copy(), 0
         while self.pieces and left[0] >= 1 and left[1] >= 1:
-            demand = self.demand[:len(self.pieces)]
-            fits = (demand <= left).all(axis=1)
-            towards = demand @ (left / self.room ** 2)
+            demand = self.demand[:, :len(self.pieces)]
+            fits = (demand <= left[:, None]).all(axis=0)
+            towards = (left / self.room ** 2) @ demand
             if fits.any():
                 k = int(np.where(fits, towards, -1.0).argmax())
                 length = self.pieces[k].length

@@ -94,3 +94,9 @@ def test_long_examples_wait_in_bounded_memory(monkeypatch):
 
 def test_empty_table(spark):
     assert packing.pack(documents(spark, []), packing.default_tokenizer()).count() == 0
+
+
+def test_known_words_are_counted_once():
+    tokenizer = packing.WordTokenizer(packing.default_tokenizer())
+    tokenizer.ids("good day Good day2")
+    assert tokenizer._held == sum(180 + len(w) + len(ids) for w, ids in tokenizer._known.items())
