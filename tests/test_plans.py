@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from postlens.functions.text import clean_text
-from postlens.operators import models as M, posts as P, requests as R
+from postlens.operators import labelling, models as M, posts as P, requests as R
 from postlens.plans import corpus, reports
 from postlens.sources.schemas import POSTS
 from tests.conftest import sf_dir
@@ -59,6 +59,31 @@ def test_cleaning_takes_words_out_instead_of_blanking_the_rest(spark):
     assert "regexp_replace" not in plan_of(posts.select(clean_text(F.col("text"))))
 
 
+def test_labelling_cleans_each_text_once(spark):
+    t = dt.datetime(2026, 9, 1)
+    # made-up posts: one with words, one that cleans to nothing
+    posts = spark.createDataFrame([(1, t, t, "en", (1, "a"), "Good  day, @bob!", None),
+                                   (2, t, t, "en", (1, "a"), "@bob !!!", None)], POSTS)
+    lexicon = spark.createDataFrame([("good", 0.5, 1.0, False)],
+                                    "word string, polarity double, intensity double, is_modifier boolean")
+    labelled = labelling.label_posts(posts, lexicon)
+    assert plan_of(labelled).count("regexp_extract_all") == 1
+    assert [(r.post_id, r.clean_text, r.category) for r in labelled.collect()] == [
+        (1, "Good day", "positive")]
+
+
+def test_only_requested_terms_become_rows_and_are_taken_once(spark):
+    posts = spark.createDataFrame([(1, "en", "Big DATA news, big data"), (2, "en", "big news"), (3, "en", "!")],
+                                  "post_id long, lang string, raw_text string")
+    topics = spark.createDataFrame([("en", "big data", ["big", "data"])],
+                                   "lang string, topic_key string, terms array<string>")
+    matched = R.match_topics(posts, topics)
+    plan = plan_of(matched)
+    assert plan.count("regexp_extract_all") == 1 and "IN (big,data)" in plan.replace("data,big", "big,data")
+    assert [r.post_id for r in matched.collect()] == [1]
+    assert R.match_topics(posts, topics.limit(0)).count() == 0
+
+
 def test_predictions_are_unfolded_without_a_filter_that_repeats_them(spark):
     docs = spark.createDataFrame([("good day", "positive"), ("bad day", "negative")] * 3,
                                  "clean_text string, category string")
