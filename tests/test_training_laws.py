@@ -189,3 +189,10 @@ def test_tuning_covers_every_setting_and_saves_the_winners(spark, folder, tmp_pa
         stage = model_ops.load_model(str(tmp_path / model)).stages[-1]
         name = "regParam" if model == "logistic_regression" else "smoothing"
         assert stage.getOrDefault(name) == setting
+
+
+def test_reloaded_models_are_compared_on_the_same_row(spark, folder, trained, labelled_count):
+    compared = training.save_and_reload_model(spark, folder, trained=trained)
+    assert "Join" not in compared._jdf.queryExecution().executedPlan().toString()
+    assert {r.model: (r.n_rows, r.n_equal) for r in compared.collect()} == {
+        m: (labelled_count, labelled_count) for m in model_ops.MODEL_NAMES}
