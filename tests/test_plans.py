@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -84,6 +85,24 @@ def test_only_requested_terms_become_rows_and_are_taken_once(spark):
     assert R.match_topics(posts, topics.limit(0)).count() == 0
 
 
+def test_few_topic_terms_are_matched_inside_each_post(spark, monkeypatch):
+    posts = spark.createDataFrame(
+        [(1, "en", "Big data, BIG news"), (2, "en", "big deal"), (3, "de", "big data"),
+         (4, "en", "data"), (5, "en", None), (6, None, "big data")],
+        "post_id long, lang string, raw_text string")
+    topics = spark.createDataFrame(
+        [("en", "big data", ["big", "data"]), ("en", "big big", ["big", "big"]),
+         ("en", "data", ["data"]), ("de", "data", ["data"]), ("en", "data", ["data"])],
+        "lang string, topic_key string, terms array<string>")
+    matched = R.match_topics(posts, topics)
+    assert not re.search(r"hashpartitioning\([^)]*post_id", plan_of(matched))
+    rows = sorted(tuple(r) for r in matched.collect())
+    assert rows == [("de", "data", 3), ("en", "big big", 1), ("en", "big big", 2),
+                    ("en", "big data", 1), ("en", "data", 1), ("en", "data", 4)]
+    monkeypatch.setattr(R, "MAX_INLINE_TOPIC_TERMS", 0)
+    assert sorted(tuple(r) for r in R.match_topics(posts, topics).collect()) == rows
+
+
 def test_predictions_are_unfolded_without_a_filter_that_repeats_them(spark):
     docs = spark.createDataFrame([("good day", "positive"), ("bad day", "negative")] * 3,
                                  "clean_text string, category string")
