@@ -19,7 +19,8 @@ def prepare_text(current: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("retweeted_status.full_text"), F.col("full_text"))
     author = F.col("user.screen_name")
     text = strip_newlines(raw)
-    complete = (author.isNotNull() & (author != "") & text.isNotNull() & (text != ""))
+    # Text is left without line feeds if it is left without leading ones, which is cheaper to tell.
+    complete = (author.isNotNull() & (author != "") & (F.ltrim(raw, F.lit("\n")) != ""))
     return (current
             .withColumn("author", author)
             .withColumn("raw_text", raw)

@@ -69,6 +69,7 @@ def test_labelling_cleans_each_text_once(spark):
                                     "word string, polarity double, intensity double, is_modifier boolean")
     labelled = labelling.label_posts(posts, lexicon)
     assert plan_of(labelled).count("regexp_extract_all") == 1
+    assert plan_of(labelled).count("replace(") == 1
     assert [(r.post_id, r.clean_text, r.category) for r in labelled.collect()] == [
         (1, "Good day", "positive")]
 
